@@ -55,14 +55,16 @@ def load_snapshot(spark: SparkSession, contract: FeedContract, path: str, table:
 
 
 def load_usage(spark: SparkSession, path: str, table: str, mode: str = "append",
-               now: dt.datetime | None = None, glob: str | None = "*.{cdr,cdr.gz}"
-               ) -> LoadResult:
+               now: dt.datetime | None = None, glob: str | None = "*.{cdr,cdr.gz}",
+               contract: FeedContract | None = None) -> LoadResult:
     """Load usage files (plain or gzip) into the bronze usage table, each row once.
 
-    ``mode`` is ``append`` or ``replace``. Files failing the width check (47 or 48 fields per
-    line) are returned as rejects and load nothing.
+    ``mode`` is ``append`` or ``replace``. By default files are landing files (split on ``;``
+    without quoting; 47 or 48 fields per line); pass ``USAGE_BATCH_FEED`` for the quoted batch
+    export. Files failing the width check are returned as rejects and load nothing.
     """
-    gate = read_usage_files(spark, path, glob)
+    gate = (read_usage_files(spark, path, glob) if contract is None
+            else read_extract(spark, path, contract, glob))
     rows = stamp(gate.rows, now)
     if mode == "replace":
         replace(rows.select(*USAGE_BRONZE_FIELDS), table)

@@ -75,7 +75,7 @@ class FeedContract:
 
     ``fields`` bind by position. ``min_fields`` lets trailing fields be optional (the usage feed
     arrives with 47 or 48 fields). ``typed`` maps a field to ``int``, ``date`` or ``decimal``
-    for feeds that are parsed before being stored as text.
+    (parsed, then stored as canonical text) or ``timestamp`` (parsed and stored as a timestamp).
     """
 
     name: str
@@ -102,6 +102,12 @@ USAGE_FEED = FeedContract(
     "usage_records", USAGE_TEXT_FIELDS + ("event_date",), separator=";", header=False,
     quoted=False, min_fields=len(USAGE_TEXT_FIELDS),
 )
+# The usage feed as exported in batches: ';'-separated CSV with quoting, no header, 48 fields,
+# event_date as "yyyy-MM-dd HH:mm:ss" text.
+USAGE_BATCH_FEED = FeedContract(
+    "usage_batch", USAGE_TEXT_FIELDS + ("event_date",), separator=";", header=False,
+    quoted=True, typed={"event_date": "timestamp"},
+)
 CUSTOMER_ACCOUNT_FEED = FeedContract(
     "cust_accounts", CUSTOMER_ACCOUNT_FIELDS,
     typed={**{f: "int" for f in CUSTOMER_INTEGER_FIELDS},

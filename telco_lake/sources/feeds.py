@@ -142,6 +142,8 @@ def read_extract(spark: SparkSession, path: str, contract: FeedContract,
             v = typed_date_text(v)
         elif kind == "decimal":
             v = decimal_text(v)
+        elif kind == "timestamp":
+            v = F.try_to_timestamp(v, F.lit(EVENT_DATE_PATTERN))
         values.append(v.alias(name))
     return GateResult(accepted.select(*values, "file_path"), rejects)
 
