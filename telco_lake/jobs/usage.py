@@ -312,3 +312,9 @@ SELECT * REPLACE (CASE WHEN node_id = 'SGW03' THEN TIMESTAMPTZ '2026-04-01 00:00
                        ELSE rec_updated END AS rec_updated)
 FROM usage_records
 """
+
+
+def subscriber_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour segments of subscriber lines (k-means over usage profiles)."""
+    from telco_lake.plans.segments import subscriber_usage_segments as segment
+    return segment(_usage(spark, data_dir))[0]
