@@ -318,3 +318,23 @@ def subscriber_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour segments of subscriber lines (k-means over usage profiles)."""
     from telco_lake.plans.segments import subscriber_usage_segments as segment
     return segment(_usage(spark, data_dir))[0]
+
+
+def usage_sessions_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions per subscriber line over the whole usage table."""
+    return plans.usage_sessions_by_line(_usage(spark, data_dir))
+
+
+USAGE_SESSIONS_BY_LINE_SQL = f"""
+WITH r AS (SELECT msisdn, {OPENED} AS opened, TRY_CAST(total_volume AS BIGINT) AS bytes
+           FROM usage_records WHERE msisdn IS NOT NULL AND {OPENED} IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(opened) OVER w IS NULL
+                       OR opened - lag(opened) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END
+                  AS new_session
+      FROM r WINDOW w AS (PARTITION BY msisdn ORDER BY opened)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY msisdn ORDER BY opened
+                                       ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT msisdn, min(opened) AS session_start, max(opened) + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS records, coalesce(sum(bytes), 0) AS total_bytes
+FROM s GROUP BY msisdn, sid
+"""

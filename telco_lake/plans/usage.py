@@ -305,3 +305,22 @@ def touch_updated_rows(usage: DataFrame, now: dt.datetime | None = None,
     """Reset ``rec_updated`` to the run time for the rows of one gateway node."""
     return touch(usage, now, F.col("node_id") == node_id).select(*USAGE_BRONZE_FIELDS)
 
+
+
+def usage_sessions_by_line(usage: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Activity sessions per line over the whole table: openings at most ``gap_minutes`` apart.
+
+    Uses the skew-safe two-level sessionization, so the heaviest line is spread over time
+    buckets instead of being sorted in one task.
+    """
+    from telco_lake.operators.sessions import merge_intervals
+    points = (with_opening(usage).where(F.col("msisdn").isNotNull())
+              .select("msisdn", F.col("_opened").alias("start"), F.col("_opened").alias("last"),
+                      F.lit(1).cast("bigint").alias("records"),
+                      F.coalesce(to_long("total_volume"), F.lit(0)).cast("bigint")
+                      .alias("total_bytes")))
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes), F.lit(0))
+    return merge_intervals(points, "msisdn", "start", "last", gap_minutes * 60,
+                           ["records", "total_bytes"]).select(
+        "msisdn", "session_start", (F.col("session_last") + gap).alias("session_end"),
+        F.col("records").cast("bigint"), F.col("total_bytes").cast("bigint"))
