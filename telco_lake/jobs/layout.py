@@ -91,7 +91,13 @@ def bucketed_usage_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     record type, and read it back."""
     target = table_name(spark, "bronze", "usage_bucketed")
     usage = table(spark, data_dir, "usage_records")
-    laid_out = usage.withColumn("load_day", F.col("rec_created").cast("date"))
+    # Hash-partition on the bucket column into a multiple of the bucket count: every task then
+    # holds rows of a single bucket and writes one file per (day, type) instead of one per
+    # (day, type, bucket).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(BUCKETS, -(-parts // BUCKETS) * BUCKETS)
+    laid_out = (usage.withColumn("load_day", F.col("rec_created").cast("date"))
+                     .repartition(parts, "charging_id"))
     replace(laid_out, target, partition_by=["load_day", "record_type"],
             bucket_by=(BUCKETS, "charging_id"))
     return spark.table(target).select(*USAGE_BRONZE_FIELDS)
