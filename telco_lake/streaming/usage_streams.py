@@ -137,6 +137,7 @@ def run_dedup(stream: DataFrame, sink_path: str, checkpoint: str,
 
 # Subscriber sessions -------------------------------------------------------------------------
 
+# session_day is the day the session ends (the layout column).
 SESSION_SCHEMA = ("msisdn string, session_start timestamp, session_end timestamp, "
                   "records bigint, total_bytes bigint, session_day date")
 
@@ -151,14 +152,16 @@ def session_points(stream: DataFrame) -> DataFrame:
                           F.coalesce("bytes", F.lit(0)).cast("bigint").alias("total_bytes")))
 
 
-def apply_session_batch(batch: DataFrame, table: str, gap_minutes: int = SESSION_GAP_MINUTES,
-                        reach_days: int = 31) -> None:
+def apply_session_batch(batch: DataFrame, table: str, gap_minutes: int = SESSION_GAP_MINUTES
+                        ) -> None:
     """Merge one micro-batch of usage rows into the stored sessions of ``table``.
 
     The batch's rows become intervals; stored sessions of the same lines that lie within one gap
     of a batch interval are taken out of the table and merged with them (a late record can
-    bridge two stored sessions); the affected day partitions are rewritten. Stored sessions are
-    searched only in days from ``reach_days`` before the batch's earliest opening.
+    bridge two stored sessions); the affected partitions are rewritten. The table is partitioned
+    by the day a session ends, and a stored session can only touch a batch interval if it ends
+    at or after the interval's start, so only partitions from the batch's earliest opening on
+    are searched, however long a session lasts.
     """
     spark = batch.sparkSession
     gap_s = gap_minutes * 60
@@ -171,8 +174,7 @@ def apply_session_batch(batch: DataFrame, table: str, gap_minutes: int = SESSION
     if bounds["lo"] is None:
         return
     stored = (spark.table(table)
-              .where(F.col("session_day") >= F.date_sub(F.lit(bounds["lo"]).cast("date"),
-                                                        reach_days))
+              .where(F.col("session_day") >= F.lit(bounds["lo"]).cast("date"))
               .select("msisdn", "session_start", "session_end", "records", "total_bytes",
                       "session_day"))
     lines = new.select("msisdn", F.col("session_start").alias("n_start"),
@@ -194,7 +196,7 @@ def apply_session_batch(batch: DataFrame, table: str, gap_minutes: int = SESSION
                              ["records", "total_bytes"]).select(
         "msisdn", "session_start", (F.col("session_last") + gap).alias("session_end"),
         F.col("records").cast("bigint"), F.col("total_bytes").cast("bigint"),
-        F.col("session_start").cast("date").alias("session_day"))
+        (F.col("session_last") + gap).cast("date").alias("session_day"))
     affected = [r[0] for r in near.select("session_day")
                 .union(merged.select("session_day")).distinct().collect()]
     kept = (spark.table(table).where(F.col("session_day").isin(affected))
