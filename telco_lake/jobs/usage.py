@@ -245,8 +245,8 @@ def usage_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 USAGE_FRESHNESS_SQL = """
 WITH m AS (SELECT max(rec_created) AS max_loaded_at FROM usage_records),
 a AS (SELECT max_loaded_at,
-             CAST(epoch(TIMESTAMPTZ '2026-05-01 00:00:00+00') - epoch(max_loaded_at) AS BIGINT)
-               AS age_seconds FROM m)
+             CAST(floor((epoch_us(TIMESTAMPTZ '2026-05-01 00:00:00+00') - epoch_us(max_loaded_at))
+                        / 1000000) AS BIGINT) AS age_seconds FROM m)
 SELECT max_loaded_at, age_seconds,
        CASE WHEN max_loaded_at IS NULL THEN 'error' WHEN age_seconds > 7200 THEN 'error'
             WHEN age_seconds > 3600 THEN 'warn' ELSE 'pass' END AS status

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telco_lake.functions.dates import run_timestamp
+from telco_lake.functions.dates import run_timestamp, shift_days
 
 
 def stamp(df: DataFrame, now: dt.datetime | None = None) -> DataFrame:
@@ -54,3 +54,26 @@ def project(df: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
 def classify(condition: Column, yes: str, no: str) -> Column:
     """Two-way label; a NULL condition takes the ``no`` value, as SQL ``CASE`` does."""
     return F.when(condition, F.lit(yes)).otherwise(F.lit(no))
+
+
+def since_last_load(source: DataFrame, mark, column: str = "rec_created",
+                    lookback_days: int = 1) -> DataFrame:
+    """Rows of ``source`` at or after ``mark`` minus ``lookback_days`` days (time of day kept).
+
+    ``mark`` is the target's high-water mark (a scalar); ``None`` (first run or empty target)
+    keeps every row. The comparison is a plain filter, so it reaches the source scan.
+    """
+    if mark is None:
+        return source
+    return source.where(F.col(column) >= shift_days(F.lit(mark), -lookback_days))
+
+
+def union_batches(spark, frames, schema: T.StructType) -> DataFrame:
+    """Positional union-all of ``frames`` conformed to ``schema``; no frame gives an empty
+    table of that schema. For files, prefer one multi-file scan over a union of scans."""
+    result = spark.createDataFrame([], schema)
+    for frame in frames:
+        result = result.union(frame.select(*[
+            F.col(c).cast(f.dataType).alias(f.name)
+            for c, f in zip(frame.columns, schema.fields)]))
+    return result

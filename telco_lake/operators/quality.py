@@ -74,7 +74,8 @@ def freshness(df: DataFrame, column: str = "rec_created", now: dt.datetime | Non
               error_after: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
     """One row: the newest ``column`` value, its age in whole seconds and pass/warn/error."""
     newest = df.agg(F.max(column).alias("max_loaded_at"))
-    age = (F.unix_timestamp(run_timestamp(now)) - F.unix_timestamp("max_loaded_at"))
+    age = F.floor((F.unix_micros(run_timestamp(now)) - F.unix_micros("max_loaded_at"))
+                  / F.lit(1_000_000))
     status = (F.when(F.col("max_loaded_at").isNull(), "error")
                 .when(F.col("age_seconds") > int(error_after.total_seconds()), "error")
                 .when(F.col("age_seconds") > int(warn_after.total_seconds()), "warn")

@@ -57,6 +57,26 @@ def with_contracts(customers: DataFrame, contracts: DataFrame) -> DataFrame:
     return owned.unionByName(alone)
 
 
+def with_primary_contact(rows: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Attach the primary contact (``ccseq`` exactly ``"1"``); rows without one are dropped."""
+    primary = contacts.where(F.col("ccseq") == "1").select("customer_id", "ccfname", "cclname")
+    return rows.join(primary, "customer_id", "inner")
+
+
+def with_latest_service(rows: DataFrame, services: DataFrame, open_first: bool = False
+                        ) -> DataFrame:
+    """Attach each contract's rank-1 services (ties repeat the row; none gives one row with
+    ``_has_service`` NULL)."""
+    latest = latest_services(services.select("co_id", "cs_deactiv_date"), open_first) \
+        .withColumn("_has_service", F.lit(True))
+    return rows.join(latest, "co_id", "left")
+
+
+def with_services(contracts: DataFrame, services: DataFrame) -> DataFrame:
+    """Repeat each contract once per service of it, and at least once."""
+    return contracts.join(services.select("co_id"), "co_id", "left")
+
+
 def dim_customer(customers: DataFrame, contracts: DataFrame, contacts: DataFrame,
                  services: DataFrame, now: dt.date | None = None,
                  open_first: bool = False) -> DataFrame:
@@ -68,11 +88,7 @@ def dim_customer(customers: DataFrame, contracts: DataFrame, contacts: DataFrame
     """
     accounts = customers.select("customer_id", "custcode", "csactivated")
     owned = with_contracts(accounts, contracts.select("customer_id", "co_id"))
-    primary = contacts.where(F.col("ccseq") == "1").select("customer_id", "ccfname", "cclname")
-    latest = latest_services(services.select("co_id", "cs_deactiv_date"), open_first) \
-        .withColumn("_has_service", F.lit(True))
-    rows = (owned.join(primary, "customer_id", "inner")
-                 .join(latest, "co_id", "left"))
+    rows = with_latest_service(with_primary_contact(owned, contacts), services, open_first)
     active = F.col("_has_service") & F.col("cs_deactiv_date").isNull()
     today = run_date(now)
     return rows.select(
@@ -98,7 +114,7 @@ def agg_customers_status(dim: DataFrame) -> DataFrame:
 def fct_contract(contracts: DataFrame, services: DataFrame) -> DataFrame:
     """The source-neutral contract fact: one row per contract row and service row of that
     contract (one row when it has none), with type and status labels."""
-    per_service = contracts.join(services.select("co_id"), "co_id", "left")
+    per_service = with_services(contracts, services)
     blank = F.lit("")
     return per_service.select(
         F.lit("BSCS").alias("system_source"),

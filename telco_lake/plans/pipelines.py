@@ -8,12 +8,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from telco_lake.functions.dates import shift_days
 from telco_lake.functions.parsing import to_long
-from telco_lake.operators.projection import stage, stamp
+from telco_lake.operators.projection import since_last_load, stage, stamp
 from telco_lake.operators.quality import Check, check_report
 from telco_lake.plans import models
 from telco_lake.plans.refine import PARTITION_COLUMNS, refine_usage
@@ -27,11 +26,18 @@ FCT_DATA_PARTITION = "load_day"
 
 @dataclass
 class LoadResult:
-    """A finished load: the table's rows, rows loaded per file, and the rejected files."""
+    """A finished load: the table's rows, rows loaded per file, the rejected files, and the
+    number of rows written, observed while the write ran (no second pass)."""
 
     table: DataFrame
     per_file: DataFrame
     rejects: DataFrame
+    rows_written: int | None = None
+
+
+def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    observation = Observation("rows_written")
+    return df.observe(observation, F.count(F.lit(1)).alias("rows")), observation
 
 
 def _per_file_counts(rows: DataFrame) -> DataFrame:
@@ -48,10 +54,12 @@ def load_snapshot(spark: SparkSession, contract: FeedContract, path: str, table:
     """
     gate: GateResult = read_extract(spark, path, contract)
     rows = stamp(gate.rows, now)
-    staged = rows.select(*contract.fields, "rec_created", "rec_updated", "file_path")
+    staged, seen = _observed(
+        rows.select(*contract.fields, "rec_created", "rec_updated", "file_path"))
     replace(staged, table)
     stored = spark.table(table)
-    return LoadResult(stored.drop("file_path"), _per_file_counts(stored), gate.rejects)
+    return LoadResult(stored.drop("file_path"), _per_file_counts(stored), gate.rejects,
+                      seen.get["rows"])
 
 
 def load_usage(spark: SparkSession, path: str, table: str, mode: str = "append",
@@ -66,16 +74,12 @@ def load_usage(spark: SparkSession, path: str, table: str, mode: str = "append",
     gate = (read_usage_files(spark, path, glob) if contract is None
             else read_extract(spark, path, contract, glob))
     rows = stamp(gate.rows, now)
-    if mode == "replace":
-        replace(rows.select(*USAGE_BRONZE_FIELDS), table)
-        per_file = _per_file_counts(rows)
-    elif mode == "append":
-        staged = rows.select(*USAGE_BRONZE_FIELDS, "file_path")
-        append(staged.select(*USAGE_BRONZE_FIELDS), table)
-        per_file = _per_file_counts(staged)
-    else:
+    if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")
-    return LoadResult(spark.table(table), per_file, gate.rejects)
+    written, seen = _observed(rows.select(*USAGE_BRONZE_FIELDS))
+    (replace if mode == "replace" else append)(written, table)
+    return LoadResult(spark.table(table), _per_file_counts(rows), gate.rejects,
+                      seen.get["rows"])
 
 
 def stage_bronze(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -107,9 +111,7 @@ def refresh_fct_data(spark: SparkSession, usage: DataFrame, table: str,
         replace(fct_data_table_rows(usage), table, partition_by=[FCT_DATA_PARTITION])
         return
     mark = read_high_water_mark(spark, table, "rec_created", FCT_DATA_PARTITION)
-    source = models.fct_data_rows(usage)
-    if mark is not None:
-        source = source.where(F.col("rec_created") >= shift_days(F.lit(mark), -lookback_days))
+    source = since_last_load(models.fct_data_rows(usage), mark, "rec_created", lookback_days)
     merge_into(source, table, "natural_key", FCT_DATA_PARTITION,
                F.col("rec_created").cast("date"), reduce_by=fact_order(F.col))
 

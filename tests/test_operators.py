@@ -193,3 +193,37 @@ def test_sessions_match_brute_force(spark):
             count += 1
         want.append((line, start, prev, count))
     assert got == sorted(want)
+
+
+def test_since_last_load_keeps_boundary_row(spark):
+    from telco_lake.operators.projection import since_last_load
+    mark = dt.datetime(2026, 3, 10, 12, 0, 0)
+    rows = spark.createDataFrame([(dt.datetime(2026, 3, 9, 12, 0, 0),),
+                                  (dt.datetime(2026, 3, 9, 11, 59, 59, 999999),)],
+                                 "rec_created timestamp")
+    kept = since_last_load(rows, mark).collect()
+    assert [r[0] for r in kept] == [dt.datetime(2026, 3, 9, 12, 0, 0)]
+    assert since_last_load(rows, None).count() == 2
+
+
+def test_freshness_pass_warn_error(spark):
+    from telco_lake.operators.quality import freshness
+    now = dt.datetime(2026, 5, 1, 12, 0, 0)
+    for minutes, status in ((30, "pass"), (90, "warn"), (150, "error")):
+        df = spark.createDataFrame([(now - dt.timedelta(minutes=minutes),)],
+                                   "rec_created timestamp")
+        row = freshness(df, "rec_created", now).first()
+        assert (row["status"], row["age_seconds"]) == (status, minutes * 60)
+    empty = spark.createDataFrame([], "rec_created timestamp")
+    assert freshness(empty, "rec_created", now).first()["status"] == "error"
+
+
+def test_union_batches_empty_and_positional(spark):
+    from pyspark.sql import types as T
+    from telco_lake.operators.projection import union_batches
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType())])
+    assert union_batches(spark, [], schema).count() == 0
+    frames = [spark.createDataFrame([("x", 1)], "p string, q long"),
+              spark.createDataFrame([("y", 2)], "r string, s long")]
+    assert sorted(tuple(r) for r in union_batches(spark, frames, schema).collect()) == [
+        ("x", 1), ("y", 2)]
