@@ -156,55 +156,52 @@ def apply_session_batch(batch: DataFrame, table: str, gap_minutes: int = SESSION
                         ) -> None:
     """Merge one micro-batch of usage rows into the stored sessions of ``table``.
 
-    The batch's rows become intervals; stored sessions of the same lines that lie within one gap
-    of a batch interval are taken out of the table and merged with them (a late record can
-    bridge two stored sessions); the affected partitions are rewritten. The table is partitioned
-    by the day a session ends, and a stored session can only touch a batch interval if it ends
-    at or after the interval's start, so only partitions from the batch's earliest opening on
-    are searched, however long a session lasts.
+    For each line in the batch, the stored sessions within one gap of the line's batch time range
+    are taken out and sessionized again together with the batch's records (a late record can
+    bridge two stored sessions; re-sessionizing an untouched stored session returns it as it
+    was). The lookup joins stored sessions with one range row per line, so a heavy line never
+    pairs sessions with records. The table is partitioned by the day a session ends; a session
+    touching the batch ends at or after the batch's earliest opening, so only partitions from
+    that day on are searched, however long a session lasts.
     """
     spark = batch.sparkSession
     gap_s = gap_minutes * 60
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_s))
     pts_path = scratch_path(spark, "session-points")
-    merge_intervals(session_points(batch), "msisdn", "start", "last", gap_s,
-                    ["records", "total_bytes"]).write.parquet(pts_path)
-    new = spark.read.parquet(pts_path)
-    bounds = new.agg(F.min("session_start").alias("lo")).first()
-    if bounds["lo"] is None:
+    session_points(batch).write.parquet(pts_path)
+    points = spark.read.parquet(pts_path)
+    ranges = points.groupBy("msisdn").agg(F.min("start").alias("lo"), F.max("last").alias("hi"))
+    earliest = ranges.agg(F.min("lo")).first()[0]
+    if earliest is None:
         return
-    stored = (spark.table(table)
-              .where(F.col("session_day") >= F.lit(bounds["lo"]).cast("date"))
-              .select("msisdn", "session_start", "session_end", "records", "total_bytes",
-                      "session_day"))
-    lines = new.select("msisdn", F.col("session_start").alias("n_start"),
-                       F.col("session_last").alias("n_last"))
-    near = (stored.join(lines, "msisdn", "inner")
-                  .where((F.col("session_start") <= F.col("n_last") + gap)
-                         & (F.col("session_end") >= F.col("n_start")))
+    stored = spark.table(table).where(F.col("session_day") >= F.lit(earliest).cast("date"))
+    near = (stored.join(ranges, "msisdn", "inner")
+                  .where((F.col("session_start") <= F.col("hi") + gap)
+                         & (F.col("session_end") >= F.col("lo")))
                   .select("msisdn", "session_start", "session_end", "records", "total_bytes",
-                          "session_day").distinct())
+                          "session_day"))
     near_path = scratch_path(spark, "session-near")
     near.write.parquet(near_path)
     near = spark.read.parquet(near_path)
-    intervals = new.select("msisdn", F.col("session_start").alias("start"),
-                           F.col("session_last").alias("last"), "records", "total_bytes") \
-        .unionByName(near.select("msisdn", F.col("session_start").alias("start"),
-                                 (F.col("session_end") - gap).alias("last"), "records",
-                                 "total_bytes"))
+    intervals = points.unionByName(near.select(
+        "msisdn", F.col("session_start").alias("start"),
+        (F.col("session_end") - gap).alias("last"), "records", "total_bytes"))
     merged = merge_intervals(intervals, "msisdn", "start", "last", gap_s,
                              ["records", "total_bytes"]).select(
         "msisdn", "session_start", (F.col("session_last") + gap).alias("session_end"),
         F.col("records").cast("bigint"), F.col("total_bytes").cast("bigint"),
         (F.col("session_last") + gap).cast("date").alias("session_day"))
+    result_path = scratch_path(spark, "session-merged")
+    merged.write.parquet(result_path)
+    merged = spark.read.parquet(result_path)
     affected = [r[0] for r in near.select("session_day")
                 .union(merged.select("session_day")).distinct().collect()]
     kept = (spark.table(table).where(F.col("session_day").isin(affected))
                  .join(near.select("msisdn", "session_start"), ["msisdn", "session_start"],
                        "left_anti"))
-    result_path = scratch_path(spark, "session-result")
-    kept.unionByName(merged).write.parquet(result_path)
-    result = spark.read.parquet(result_path)
+    final_path = scratch_path(spark, "session-result")
+    kept.unionByName(merged).write.parquet(final_path)
+    result = spark.read.parquet(final_path)
     overwrite_partitions(result, table)
     present = {r[0] for r in result.select("session_day").distinct().collect()}
     for day in affected:
