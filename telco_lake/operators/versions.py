@@ -1,9 +1,9 @@
 """Ranking and version reduction.
 
-``latest_version`` keeps one row per key with an aggregate (``max`` of a struct), so Spark
-combines map-side before the shuffle: a key holding a third of the rows is reduced inside each
-input task and never gathered whole into one task. ``latest_per_key`` keeps ties with ``rank``;
-Spark plans the ``rank == 1`` filter as a ``WindowGroupLimit`` that also runs before the shuffle.
+``latest_version`` keeps one row per key with ``row_number() == 1`` and ``latest_per_key`` keeps
+ties with ``rank() == 1``. Spark plans both filters as a ``WindowGroupLimit`` that runs inside
+each input task before the shuffle, so a key with many versions is reduced map-side and only one
+row (or the tied rows) per key and task crosses the network.
 """
 
 from __future__ import annotations
@@ -22,10 +22,8 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     keys, order = list(keys), list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    return (df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
-              .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in order + rest])
-              .select(*df.columns))
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Column, name: str = "rank"

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telco_lake.session import scratch_path
@@ -49,16 +49,13 @@ def read_high_water_mark(spark: SparkSession, table: str, column: str,
 
 
 def reduce_to_latest(source: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One source row per key: the greatest by ``order``, then by the other columns.
-
-    An aggregate of a struct, so the reduction combines map-side before the shuffle.
-    """
+    """One source row per key: the greatest by ``order``, then by the other columns (NULL
+    lowest). The ``row_number() == 1`` filter is limited per task before the shuffle."""
     rest = [c for c in source.columns if c != key]
-    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                      *[F.col(c) for c in rest])
-    return (source.groupBy(key).agg(F.max(packed).alias("_m"))
-                  .select(key, *[F.col(f"_m.{c}").alias(c) for c in rest])
-                  .select(*source.columns))
+    w = Window.partitionBy(key).orderBy(*[o.desc_nulls_last() for o in order],
+                                        *[F.col(c).desc_nulls_last() for c in rest])
+    return (source.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                  .drop("_rn"))
 
 
 def assert_unique_keys(source: DataFrame, key: str) -> None:
