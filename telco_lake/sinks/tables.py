@@ -29,8 +29,17 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
+    """Cluster rows by their partition values before a partitioned write (``REBALANCE``):
+    adaptive execution splits large partition values and coalesces small ones to the advisory
+    size, so each partition gets few, well-sized files instead of one file per input task."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _writer(df: DataFrame, partition_by: Sequence[str] | None,
             bucket_by: tuple[int, str] | None):
+    if not bucket_by:
+        df = clustered(df, partition_by)
     w = df.write.format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -73,8 +82,9 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     columns = spark.table(table).columns
+    partitions = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
     with conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
-        df.select(*columns).write.insertInto(table, overwrite=True)
+        clustered(df.select(*columns), partitions).write.insertInto(table, overwrite=True)
 
 
 def insert_rows(spark: SparkSession, table: str, rows: Iterable[dict]) -> None:
