@@ -227,3 +227,49 @@ def test_union_batches_empty_and_positional(spark):
               spark.createDataFrame([("y", 2)], "r string, s long")]
     assert sorted(tuple(r) for r in union_batches(spark, frames, schema).collect()) == [
         ("x", 1), ("y", 2)]
+
+
+def test_manifest_suffix_and_hidden_files(spark, scratch_dir):
+    from telco_lake.sources.feeds import manifest
+    folder = os.path.join(scratch_dir, "landing", "usage")
+    os.makedirs(folder)
+    for name in ("a.cdr", "b.cdr.gz", "_partial.cdr", ".hidden.cdr"):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("x\n")
+    every = {r["file_path"] for r in manifest(spark, scratch_dir).collect()}
+    assert every == {"landing/usage/a.cdr", "landing/usage/b.cdr.gz"}
+    only_cdr = {r["file_path"] for r in manifest(spark, scratch_dir, suffix=".cdr").collect()}
+    assert only_cdr == {"landing/usage/a.cdr"}
+
+
+def test_materialize_kinds(spark):
+    from telco_lake.sinks.tables import materialize
+    df = spark.createDataFrame([(1,)], "x int")
+    assert materialize(df, "telco_test.eph", "ephemeral") is df
+    materialize(df, "telco_test.as_view", "view")
+    assert spark.table("telco_test__as_view").count() == 1
+    assert materialize(df, "telco_test.as_table", "table").count() == 1
+    with pytest.raises(ValueError):
+        materialize(df, "telco_test.bad", "index")
+
+
+def test_ingest_each_file_once_across_restarts(spark, scratch_dir):
+    from telco_lake.streaming.ingest import ingest_new_files, read_bronze
+    watched = os.path.join(scratch_dir, "watched")
+    os.makedirs(watched)
+    line = ";".join(["v"] * 47)
+    table, rejects = "telco_test.arrivals", "telco_test.arrival_rejects"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"DROP TABLE IF EXISTS {rejects}")
+    ckpt = os.path.join(scratch_dir, "ckpt")
+    counts = []
+    for step in range(3):
+        if step < 2:
+            with open(os.path.join(watched, f"f{step}.cdr"), "w") as fh:
+                fh.write(line + "\n")
+        if step == 2:  # the first file delivered again under its name
+            with open(os.path.join(watched, "f0.cdr"), "w") as fh:
+                fh.write(line + "\n")
+        ingest_new_files(spark, watched, table, rejects, ckpt)
+        counts.append(read_bronze(spark, table).count())
+    assert counts == [1, 2, 2]
