@@ -35,6 +35,11 @@ def opening_time(c: Column | str = "record_opening_time") -> Column:
     return strict_timestamp(c, OPENING_TIME_PATTERN)
 
 
+def compact_timestamp(c: Column | str = "record_opening_time") -> Column:
+    """A compact ``yyyyMMddHHmmss`` time as a second-precision timestamp (NULL if invalid)."""
+    return opening_time(c)
+
+
 def compact_date(c: Column | str = "record_opening_time") -> Column:
     """Calendar date of a compact ``yyyyMMddHHmmss`` time, NULL when it does not parse."""
     return opening_time(c).cast("date")

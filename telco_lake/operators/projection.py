@@ -77,3 +77,8 @@ def union_batches(spark, frames, schema: T.StructType) -> DataFrame:
             F.col(c).cast(f.dataType).alias(f.name)
             for c, f in zip(frame.columns, schema.fields)]))
     return result
+
+
+def preview(df: DataFrame, columns: Iterable[str], n: int = 20) -> DataFrame:
+    """Any ``n`` rows of the chosen columns (no order promised)."""
+    return df.select(*columns).limit(n)

@@ -64,6 +64,11 @@ def hourly_floor(df: DataFrame, column: str = "rec_created", minimum: int = 100_
     return count_by_hour(df, column).where(F.col("rows") < minimum)
 
 
+def load_counts(rows: DataFrame, file_column: str = "file_path") -> DataFrame:
+    """Rows loaded per file plus one total row (``file_column`` NULL), as ``rows_loaded``."""
+    return rows.rollup(file_column).agg(F.count(F.lit(1)).alias("rows_loaded"))
+
+
 def high_water_mark(df: DataFrame, column: str = "rec_created") -> Column:
     """Aggregate expression: the greatest value of ``column`` (NULL on empty input)."""
     return F.max(column)

@@ -32,6 +32,8 @@ FCT_CONTRACT_COLUMNS = (
 # Calendar bounds of the date dimension: 2024-01-01 up to (not including) 2027-01-01.
 DIM_DATE_START = dt.date(2024, 1, 1)
 DIM_DATE_END = dt.date(2027, 1, 1)
+# Label of the billing system the contract fact's rows come from.
+SOURCE_SYSTEM = "BSCS"
 STATUS_VALUES = ("Active", "Inactive")
 CONTRACT_TYPE_VALUES = ("Determinate", "Indeterminate")
 
@@ -117,7 +119,7 @@ def fct_contract(contracts: DataFrame, services: DataFrame) -> DataFrame:
     per_service = with_services(contracts, services)
     blank = F.lit("")
     return per_service.select(
-        F.lit("BSCS").alias("system_source"),
+        F.lit(SOURCE_SYSTEM).alias("system_source"),
         F.col("co_id").alias("natural_key"),
         F.col("co_id").alias("identification"),
         classify(F.col("type") == "S", "Determinate", "Indeterminate").alias("type"),

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from telco_lake.functions.parsing import to_long
 from telco_lake.operators.projection import since_last_load, stage, stamp
-from telco_lake.operators.quality import Check, check_report
+from telco_lake.operators.quality import Check, check_report, load_counts
 from telco_lake.plans import models
 from telco_lake.plans.refine import PARTITION_COLUMNS, refine_usage
 from telco_lake.schemas import FeedContract, STAGED_COLUMNS, USAGE_BRONZE_FIELDS
 from telco_lake.sinks.merge import merge_into, read_high_water_mark
 from telco_lake.sinks.tables import append, overwrite_partitions, replace, table_exists
-from telco_lake.sources.feeds import GateResult, read_extract, read_usage_files
+from telco_lake.sources.feeds import GateResult, read_extract, read_feed, read_usage_files
 
 FCT_DATA_PARTITION = "load_day"
 
@@ -41,8 +41,7 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def _per_file_counts(rows: DataFrame) -> DataFrame:
-    """Rows loaded per file plus a total row (``file_path`` NULL)."""
-    return rows.rollup("file_path").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    return load_counts(rows, "file_path")
 
 
 def load_snapshot(spark: SparkSession, contract: FeedContract, path: str, table: str,
@@ -72,7 +71,7 @@ def load_usage(spark: SparkSession, path: str, table: str, mode: str = "append",
     export. Files failing the width check are returned as rejects and load nothing.
     """
     gate = (read_usage_files(spark, path, glob) if contract is None
-            else read_extract(spark, path, contract, glob))
+            else read_feed(spark, path, contract, glob))
     rows = stamp(gate.rows, now)
     if mode not in ("append", "replace"):
         raise ValueError("mode must be 'append' or 'replace'")

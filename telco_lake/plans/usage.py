@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from telco_lake.functions.dates import date_label, shift_days, week_bounds
 from telco_lake.functions.parsing import opening_time, to_long, to_number
-from telco_lake.operators.projection import touch
+from telco_lake.operators.projection import preview, touch
 from telco_lake.operators.quality import count_by_hour, freshness, hourly_floor
 from telco_lake.operators.versions import latest_version, top_k_per_group
 from telco_lake.schemas import USAGE_BRONZE_FIELDS
@@ -285,7 +285,7 @@ DEFAULT_PREVIEW_COLUMNS = ("charging_id", "msisdn", "record_opening_time", "tota
 def usage_preview(usage: DataFrame, n: int = 20,
                   columns: Sequence[str] = DEFAULT_PREVIEW_COLUMNS) -> DataFrame:
     """Any ``n`` rows of the chosen columns."""
-    return usage.select(*columns).limit(n)
+    return preview(usage, columns, n)
 
 
 def usage_parse_quarantine(usage: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -95,17 +95,12 @@ def read_usage_files(spark: SparkSession, path: str, glob: str | None = "*.{cdr,
     return width_gate_usage(read_lines(spark, path, glob), USAGE_FEED)
 
 
-def read_extract(spark: SparkSession, path: str, contract: FeedContract,
-                 glob: str | None = None) -> GateResult:
-    """Delimited extract files with an optional header, quoted fields, under ``contract``.
-
-    The header (first line of each file) is skipped by position, so its names and order do not
-    matter. Each line is then parsed with the contract's separator and quoting; a line whose
-    field count differs from the contract's rejects its whole file. Empty fields and ``""`` are
-    NULL. Typed fields (``contract.typed``) are parsed and written back as canonical text.
-    """
+def read_header_skipped_lines(spark: SparkSession, path: str, header: bool = True,
+                              glob: str | None = None) -> DataFrame:
+    """Every physical line of the files under ``path`` as ``file_path``, ``line``, with the
+    first line of each file dropped when ``header`` (by position, whatever it says)."""
     reader = (spark.read.option("recursiveFileLookup", "true")
-                   .option("header", str(contract.header).lower())
+                   .option("header", str(header).lower())
                    .option("sep", WHOLE_LINE_SEPARATOR)
                    .option("quote", "")
                    .option("escape", "")
@@ -116,17 +111,27 @@ def read_extract(spark: SparkSession, path: str, contract: FeedContract,
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     raw = reader.schema(T.StructType([T.StructField("line", T.StringType())])).csv(path)
-    raw = raw.select(F.col("_metadata.file_path").alias("file_path"), "line")
+    return raw.select(F.col("_metadata.file_path").alias("file_path"), "line")
+
+
+def split_by_contract(lines: DataFrame, contract: FeedContract) -> GateResult:
+    """Parse ``lines`` (``file_path``, ``line``) under ``contract`` and gate whole files.
+
+    Unquoted feeds split on the separator and accept widths from ``contract.narrowest`` to
+    ``contract.width``; quoted feeds are parsed as CSV (a quoted separator stays in its field)
+    and need exactly ``contract.width`` fields. A file with one line of another width is
+    rejected whole. Empty fields and ``""`` are NULL; typed fields are parsed.
+    """
+    if not contract.quoted:
+        return width_gate_usage(lines, contract)
     schema = T.StructType(contract.text_schema().fields
                           + [T.StructField("_corrupt", T.StringType())])
     options = {
         "sep": contract.separator, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     }
-    if not contract.quoted:
-        options["quote"] = ""
-    parsed = raw.select("file_path", F.from_csv(F.col("line"), schema.simpleString(), options)
-                        .alias("_r"))
+    parsed = lines.select("file_path", F.from_csv(F.col("line"), schema.simpleString(), options)
+                          .alias("_r"))
     bad = F.col("_r._corrupt").isNotNull()
     rejects = (parsed.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("bad_lines"))
@@ -148,6 +153,26 @@ def read_extract(spark: SparkSession, path: str, contract: FeedContract,
     return GateResult(accepted.select(*values, "file_path"), rejects)
 
 
+def read_extract(spark: SparkSession, path: str, contract: FeedContract,
+                 glob: str | None = None) -> GateResult:
+    """Delimited extract files with an optional header and quoted fields, under ``contract``.
+
+    The header (first line of each file) is skipped by position, so its names and order do not
+    matter; the lines are then gated and parsed by ``split_by_contract``.
+    """
+    return split_by_contract(read_header_skipped_lines(spark, path, contract.header, glob),
+                             contract)
+
+
+def read_feed(spark: SparkSession, path: str, contract: FeedContract,
+              glob: str | None = None) -> GateResult:
+    """Any landing feed under its contract: unquoted, headerless feeds (usage records) are read
+    line by line; the others as delimited extracts."""
+    if not contract.quoted and not contract.header:
+        return width_gate_usage(read_lines(spark, path, glob), contract)
+    return read_extract(spark, path, contract, glob)
+
+
 def manifest(spark: SparkSession, root: str, prefix: str = "landing/",
              suffix: str | None = None) -> DataFrame:
     """The loadable files under ``root/prefix``: path relative to ``root``, modification time
