@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from telco_lake.functions.dates import date_label, shift_days, week_bounds
 from telco_lake.functions.parsing import opening_time, to_long, to_number
+from telco_lake.operators.fingerprint import row_fingerprint
 from telco_lake.operators.projection import preview, touch
 from telco_lake.operators.quality import count_by_hour, freshness, hourly_floor
 from telco_lake.operators.versions import latest_version, top_k_per_group
@@ -119,11 +120,16 @@ def usage_by_calendar_week(usage: DataFrame) -> DataFrame:
 
 
 def usage_exact_duplicates(usage: DataFrame) -> DataFrame:
-    """Row contents occurring more than once (all columns equal, NULL equal to NULL)."""
-    copies = usage.groupBy(*usage.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return copies.where(F.col("copies") > 1).select(
-        "node_id", "local_sequence_number", "charging_id", "rec_created", "output_filename",
-        "copies")
+    """Row contents occurring more than once (all columns equal, NULL equal to NULL).
+
+    Rows are grouped by their content fingerprint, so only the fingerprint and the five
+    reported columns cross the shuffle, not whole rows.
+    """
+    shown = ["node_id", "local_sequence_number", "charging_id", "rec_created", "output_filename"]
+    copies = (usage.select(row_fingerprint(usage).alias("_row"), *shown)
+              .groupBy("_row").agg(*[F.any_value(c).alias(c) for c in shown],
+                                   F.count(F.lit(1)).alias("copies")))
+    return copies.where(F.col("copies") > 1).select(*shown, "copies")
 
 
 def usage_latest_record_version(usage: DataFrame) -> DataFrame:
@@ -134,17 +140,22 @@ def usage_latest_record_version(usage: DataFrame) -> DataFrame:
 def usage_file_summary(usage: DataFrame) -> DataFrame:
     """Per decoded file: rows, distinct records, load-time and opening-time ranges, repeats.
 
-    Three aggregation levels - full rows, then records, then files - each combined map-side.
+    Three aggregation levels - row contents (by fingerprint), then records, then files - each
+    combined map-side; whole rows never cross the shuffle.
     """
-    contents = usage.groupBy(*usage.columns).agg(F.count(F.lit(1)).alias("_n"))
     opened = opening_time()
+    contents = (usage.select("output_filename", *RECORD_KEY, "rec_created",
+                             opened.alias("_opened"), row_fingerprint(usage).alias("_row"))
+                .groupBy("output_filename", *RECORD_KEY, "_row")
+                .agg(F.count(F.lit(1)).alias("_n"), F.any_value("rec_created").alias("rec_created"),
+                     F.any_value("_opened").alias("_opened")))
     per_record = contents.groupBy("output_filename", *RECORD_KEY).agg(
         F.sum("_n").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),
         F.min("rec_created").alias("_first_loaded"),
         F.max("rec_created").alias("_last_loaded"),
-        F.min(opened).alias("_first_opening"),
-        F.max(opened).alias("_last_opening"),
+        F.min("_opened").alias("_first_opening"),
+        F.max("_opened").alias("_last_opening"),
     )
     return per_record.groupBy("output_filename").agg(
         F.max("node_id").alias("node_id"),

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from telco_lake.functions.parsing import opening_time, to_long
+from telco_lake.operators.fingerprint import row_fingerprint
 from telco_lake.operators.sessions import merge_intervals
 from telco_lake.plans import models
 from telco_lake.plans.pipelines import FCT_DATA_PARTITION, fact_order
@@ -122,9 +123,12 @@ def run_fct_data_upsert(stream: DataFrame, table: str, checkpoint: str) -> None:
 def deduplicated(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """First occurrence of each distinct row content (all columns; NULL equals NULL).
 
+    The state keeps the load time and the row's content fingerprint (32 bytes), not the row.
     The load time is part of the content, so the watermark on it lets old state go.
     """
-    return stream.withWatermark("rec_created", lateness).dropDuplicates(stream.columns)
+    keyed = stream.withColumn("_row", row_fingerprint(stream))
+    return (keyed.withWatermark("rec_created", lateness)
+                 .dropDuplicates(["rec_created", "_row"]).drop("_row"))
 
 
 def run_dedup(stream: DataFrame, sink_path: str, checkpoint: str,
