@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telco_lake.functions.parsing import integer_text, decimal_text, typed_date_text
-from telco_lake.schemas import FeedContract, USAGE_FEED, USAGE_TEXT_FIELDS
+from telco_lake.schemas import FeedContract, USAGE_FEED
 
 # Separator used to read each physical line of a delimited file as one field; the control
 # character never occurs in the feeds.
