@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telco_lake.jobs.common import table
+from telco_lake.jobs.common import table, utc_job
 from telco_lake.plans import billing
 
 
+@utc_job
 def contracts_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct contracts per customer, in total and per status code."""
     return billing.contracts_per_customer(table(spark, data_dir, "contracts"))
@@ -26,6 +27,7 @@ FROM contracts GROUP BY customer_id
 """
 
 
+@utc_job
 def active_contracts_by_rate_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active contracts and customers per rate plan with the plan's current version."""
     return billing.active_contracts_by_rate_plan(
@@ -46,6 +48,7 @@ FROM counts c LEFT JOIN plan p ON p.tmcode = c.tmcode
 """
 
 
+@utc_job
 def services_by_catalog_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and closed contracted services per catalogue service."""
     return billing.services_by_catalog_entry(
@@ -64,6 +67,7 @@ FROM counts c LEFT JOIN service_catalog s ON s.sncode = c.sncode
 """
 
 
+@utc_job
 def services_by_package(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracted services and contracts per service package."""
     return billing.services_by_package(
@@ -81,6 +85,7 @@ FROM counts c LEFT JOIN service_packages p ON p.spcode = c.spcode
 """
 
 
+@utc_job
 def customer_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each customer account."""
     return billing.current_accounts(table(spark, data_dir, "cust_accounts"))
@@ -97,6 +102,7 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+@utc_job
 def contact_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each (customer, contact sequence)."""
     return billing.current_contacts(table(spark, data_dir, "cust_contacts"))
@@ -113,6 +119,7 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+@utc_job
 def account_hierarchy_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level parent account and depth of every current account."""
     return billing.account_hierarchy_roots(table(spark, data_dir, "cust_accounts"))
@@ -143,6 +150,7 @@ FROM node n LEFT JOIN ends e ON e.customer_id = n.customer_id
 """
 
 
+@utc_job
 def customer_changes_between_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked account fields that changed between consecutive extracts."""
     return billing.customer_changes_between_extracts(table(spark, data_dir, "cust_accounts"))
@@ -191,6 +199,7 @@ WHERE load_date_before IS NOT NULL AND value_before IS DISTINCT FROM value_after
 """
 
 
+@utc_job
 def customer_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current accounts per normalised segment and account status."""
     return billing.customer_segment_summary(table(spark, data_dir, "cust_accounts"))
@@ -213,6 +222,7 @@ FROM cur GROUP BY 1, 2
 """
 
 
+@utc_job
 def service_tenure_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tenure of closed services per catalogue service."""
     return billing.service_tenure_by_service(table(spark, data_dir, "contract_services"))
@@ -237,6 +247,7 @@ FROM t WHERE tenure IS NOT NULL GROUP BY sncode
 """
 
 
+@utc_job
 def orphan_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts whose owning customer has no account row."""
     return billing.orphan_contracts(table(spark, data_dir, "contracts"),
@@ -250,6 +261,7 @@ GROUP BY co_id, customer_id
 """
 
 
+@utc_job
 def orphan_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracted services naming an unknown contract, service or package."""
     return billing.orphan_services(
@@ -272,6 +284,7 @@ GROUP BY problem, value
 """
 
 
+@utc_job
 def contact_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids occurring in more than one contact row."""
     return billing.contact_duplicate_ids(table(spark, data_dir, "cust_contacts"))
@@ -283,6 +296,7 @@ WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1
 """
 
 
+@utc_job
 def account_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the identifying fields of accounts and contacts."""
     return billing.account_missing_keys(table(spark, data_dir, "cust_accounts"),

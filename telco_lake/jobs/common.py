@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telco_lake.session import shared_dir
+from telco_lake.session import conf, shared_dir
 from telco_lake.sinks.tables import ensure_namespace
 from telco_lake.sources.feeds import read_table
 
@@ -42,3 +44,18 @@ def table_name(spark: SparkSession, layer: str, name: str) -> str:
         location = f"{shared_dir(spark)}/warehouse/{app}/{namespace}.db"
         ensure_namespace(spark, f"{namespace}.x", location)
     return f"{namespace}.{name}"
+
+
+def utc_job(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str],
+                                                                       DataFrame]:
+    """Build and run a job with UTC as the session time zone, then restore the caller's.
+
+    The feeds carry UTC wall-clock times and no job converts zones. Spark binds the session
+    time zone into time expressions when a DataFrame is analysed, so the returned DataFrame
+    keeps UTC semantics when it is executed later.
+    """
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        with conf(spark, spark__sql__session__timeZone="UTC"):
+            return job(spark, data_dir)
+    return run

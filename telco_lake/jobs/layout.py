@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telco_lake.jobs.common import FIRST_LOAD_BEFORE, table, table_name
+from telco_lake.jobs.common import FIRST_LOAD_BEFORE, table, table_name, utc_job
 from telco_lake.plans import pipelines
 from telco_lake.plans.usage import usage_parse_quarantine as split_parseable
 from telco_lake.schemas import USAGE_BRONZE_FIELDS, USAGE_TEXT_FIELDS
@@ -31,6 +31,7 @@ def _refined_columns(layout: str) -> list[str]:
     return list(USAGE_TEXT_FIELDS) + extra
 
 
+@utc_job
 def refine_usage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined usage partitioned by the opening day."""
     return _refined(spark, data_dir, "by_day", "usage_by_day")
@@ -40,6 +41,7 @@ REFINE_USAGE_BY_DAY_SQL = (
     f"SELECT {REFINED_TEXT_SQL}, CAST({OPENED_SQL} AS DATE) AS event_date FROM usage_records")
 
 
+@utc_job
 def refine_usage_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined usage partitioned by year, month and day text of the opening time."""
     return _refined(spark, data_dir, "date_parts", "usage_by_date_parts")
@@ -51,6 +53,7 @@ REFINE_USAGE_DATE_PARTS_SQL = (
     f"CAST(day({OPENED_SQL}) AS VARCHAR) AS day FROM usage_records")
 
 
+@utc_job
 def refine_usage_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refined usage with the opening time as a timestamp, laid out by its day."""
     return _refined(spark, data_dir, "by_timestamp", "usage_by_timestamp")
@@ -60,6 +63,7 @@ REFINE_USAGE_BY_TIMESTAMP_SQL = (
     f"SELECT {REFINED_TEXT_SQL}, {OPENED_SQL} AS event_date FROM usage_records")
 
 
+@utc_job
 def overwrite_usage_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the refined usage before the split time, then overwrite only the event days present
     in the later batch; returns the final table."""
@@ -86,6 +90,7 @@ SELECT * EXCLUDE (early) FROM r WHERE early
 BUCKETS = 16
 
 
+@utc_job
 def bucketed_usage_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze usage in 16 hash buckets of charging_id, partitioned by load day and
     record type, and read it back."""
@@ -106,6 +111,7 @@ def bucketed_usage_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 BUCKETED_USAGE_LAYOUT_SQL = "SELECT * FROM usage_records"
 
 
+@utc_job
 def usage_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write unparseable usage rows to a quarantine table (with the reason) and the clean rows
     to the refined day table; returns the quarantined rows."""

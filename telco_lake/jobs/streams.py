@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telco_lake.jobs.common import table, table_name
+from telco_lake.jobs.common import table, table_name, utc_job
 from telco_lake.plans.pipelines import read_fct_data
 from telco_lake.schemas import USAGE_BRONZE_FIELDS
 from telco_lake.session import scratch_path
@@ -28,6 +28,7 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.usage_stream(spark, f"{data_dir.rstrip('/')}/usage_records.parquet", schema)
 
 
+@utc_job
 def stream_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming records and bytes per opening hour, written to an hourly sink table."""
     sink = table_name(spark, "gold", f"usage_hourly_{scratch_path(spark, 'x')[-12:]}")
@@ -43,6 +44,7 @@ FROM usage_records WHERE {OPENED_SQL} IS NOT NULL GROUP BY 1
 """
 
 
+@utc_job
 def stream_fct_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage fact kept current by upserting each micro-batch."""
     sink = table_name(spark, "silver", f"fct_data_stream_{scratch_path(spark, 'x')[-12:]}")
@@ -64,6 +66,7 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+@utc_job
 def stream_usage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct usage rows from a stream, appended to a Parquet sink."""
     sink = scratch_path(spark, "dedup-sink")
@@ -74,6 +77,7 @@ def stream_usage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_USAGE_DEDUP_SQL = "SELECT DISTINCT * FROM usage_records"
 
 
+@utc_job
 def stream_subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity sessions per subscriber line (openings at most 30 minutes apart)."""
     sink = table_name(spark, "gold", f"sessions_{scratch_path(spark, 'x')[-12:]}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telco_lake.jobs.common import FRESHNESS_NOW, RUN_TIME, table
+from telco_lake.jobs.common import FRESHNESS_NOW, RUN_TIME, table, utc_job
 from telco_lake.plans import usage as plans
 from telco_lake.schemas import USAGE_BRONZE_FIELDS
 
@@ -30,6 +30,7 @@ def _bytes(c: str) -> str:
     return f"coalesce(sum(TRY_CAST({c} AS BIGINT)), 0)"
 
 
+@utc_job
 def usage_per_subscriber_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily records, sessions, bytes and seconds per subscriber line."""
     return plans.usage_per_subscriber_day(_usage(spark, data_dir))
@@ -45,6 +46,7 @@ FROM usage_records WHERE {OPENED} IS NOT NULL AND msisdn IS NOT NULL GROUP BY 1,
 """
 
 
+@utc_job
 def usage_per_cell_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly records, subscribers and bytes per radio cell."""
     return plans.usage_per_cell_hour(_usage(spark, data_dir))
@@ -57,6 +59,7 @@ FROM usage_records WHERE {OPENED} IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+@utc_job
 def roaming_usage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily roaming usage per visited network."""
     return plans.roaming_usage_by_country(_usage(spark, data_dir))
@@ -80,6 +83,7 @@ FROM daily d LEFT JOIN best b ON b.mccmnc = d.mccmnc
 """
 
 
+@utc_job
 def usage_by_apn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage per normalised access point name."""
     return plans.usage_by_apn(_usage(spark, data_dir))
@@ -93,6 +97,7 @@ FROM usage_records GROUP BY 1
 """
 
 
+@utc_job
 def top_subscribers_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten heaviest lines of each day, ties at the cut kept."""
     return plans.top_subscribers_by_volume(_usage(spark, data_dir), k=10)
@@ -108,6 +113,7 @@ WHERE rank <= 10
 """
 
 
+@utc_job
 def usage_by_calendar_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly usage labelled with Monday-to-Sunday calendar weeks."""
     return plans.usage_by_calendar_week(_usage(spark, data_dir))
@@ -122,6 +128,7 @@ FROM usage_records WHERE {OPENED} IS NOT NULL GROUP BY 1, 2
 """
 
 
+@utc_job
 def usage_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row contents loaded more than once."""
     return plans.usage_exact_duplicates(_usage(spark, data_dir))
@@ -133,6 +140,7 @@ FROM (SELECT *, count(*) AS copies FROM usage_records GROUP BY ALL) WHERE copies
 """
 
 
+@utc_job
 def usage_latest_record_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per charging record: its latest load."""
     return plans.usage_latest_record_version(_usage(spark, data_dir))
@@ -146,6 +154,7 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+@utc_job
 def usage_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciliation per decoded usage file."""
     return plans.usage_file_summary(_usage(spark, data_dir))
@@ -164,6 +173,7 @@ GROUP BY u.output_filename
 """
 
 
+@utc_job
 def usage_sessions_assembled(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per charging id assembled from its partial records."""
     return plans.usage_sessions_assembled(_usage(spark, data_dir))
@@ -186,6 +196,7 @@ FROM rec GROUP BY charging_id
 """
 
 
+@utc_job
 def usage_missing_subscriber(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage rows with a NULL imsi or msisdn, one row per NULL column."""
     return plans.usage_missing_subscriber(_usage(spark, data_dir))
@@ -200,6 +211,7 @@ FROM usage_records WHERE msisdn IS NULL
 """
 
 
+@utc_job
 def hourly_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage rows per load hour."""
     return plans.hourly_load_counts(_usage(spark, data_dir))
@@ -211,6 +223,7 @@ FROM usage_records GROUP BY 1
 """
 
 
+@utc_job
 def low_volume_load_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load hours below the default minimum of 100,000 rows."""
     return plans.low_volume_load_hours(_usage(spark, data_dir), 100_000)
@@ -222,6 +235,7 @@ FROM usage_records GROUP BY 1 HAVING count(*) < 100000
 """
 
 
+@utc_job
 def missing_load_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours between the first and last load hour with nothing loaded."""
     return plans.missing_load_hours(_usage(spark, data_dir))
@@ -237,6 +251,7 @@ WHERE NOT EXISTS (SELECT 1 FROM usage_records u WHERE date_trunc('hour', u.rec_c
 """
 
 
+@utc_job
 def usage_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freshness of the usage table at the fixed check time."""
     return plans.usage_freshness(_usage(spark, data_dir), FRESHNESS_NOW)
@@ -254,6 +269,7 @@ FROM a
 """
 
 
+@utc_job
 def usage_high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest load time and its one-day lookback start."""
     return plans.usage_high_water_mark(_usage(spark, data_dir))
@@ -265,6 +281,7 @@ SELECT max(rec_created) AS high_water_mark,
 """
 
 
+@utc_job
 def late_arriving_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, records loaded over a day after they opened."""
     return plans.late_arriving_usage(_usage(spark, data_dir))
@@ -282,26 +299,31 @@ FROM u GROUP BY load_date
 """
 
 
+@utc_job
 def approx_distinct_subscribers_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct lines per opening hour."""
     return plans.approx_distinct_subscribers_per_hour(_usage(spark, data_dir))
 
 
+@utc_job
 def approx_volume_quantiles_by_rat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate volume percentiles per radio access type."""
     return plans.approx_volume_quantiles_by_rat(_usage(spark, data_dir))
 
 
+@utc_job
 def usage_sample_by_record_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible 1% Bernoulli sample per record type."""
     return plans.usage_sample_by_record_type(_usage(spark, data_dir), 0.01, seed=42)
 
 
+@utc_job
 def usage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any 20 rows of the default preview columns."""
     return plans.usage_preview(_usage(spark, data_dir))
 
 
+@utc_job
 def touch_updated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset rec_updated of the SGW03 gateway's rows to the run time."""
     return plans.touch_updated_rows(_usage(spark, data_dir), RUN_TIME, "SGW03")
@@ -314,12 +336,14 @@ FROM usage_records
 """
 
 
+@utc_job
 def subscriber_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour segments of subscriber lines (k-means over usage profiles)."""
     from telco_lake.plans.segments import subscriber_usage_segments as segment
     return segment(_usage(spark, data_dir))[0]
 
 
+@utc_job
 def usage_sessions_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity sessions per subscriber line over the whole usage table."""
     return plans.usage_sessions_by_line(_usage(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telco_lake.jobs.common import (
-    FIRST_LOAD_BEFORE, FRESHNESS_NOW, RUN_DATE, table, table_name,
+    FIRST_LOAD_BEFORE, FRESHNESS_NOW, RUN_DATE, table, table_name, utc_job,
 )
 from telco_lake.operators.quality import accepted_values, not_blank
 from telco_lake.plans import models, pipelines
@@ -23,6 +23,7 @@ def _dimension(spark: SparkSession, data_dir: str, open_first: bool = False) ->
     return models.dim_customer(acc, con, cts, srv, RUN_DATE, open_first)
 
 
+@utc_job
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the customer dimension table and return its rows."""
     name = table_name(spark, "silver", "dim_customer")
@@ -52,11 +53,13 @@ DIM_CUSTOMER_SQL = DIM_CUSTOMER_SQL_TEMPLATE.format(nulls="LAST")
 DIM_CUSTOMER_ANY_OPEN_SERVICE_SQL = DIM_CUSTOMER_SQL_TEMPLATE.format(nulls="FIRST")
 
 
+@utc_job
 def dim_customer_any_open_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension where any open service makes a contract Active."""
     return _dimension(spark, data_dir, open_first=True)
 
 
+@utc_job
 def latest_service_per_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract, the services with the latest deactivation date (text order), ties kept."""
     services = table(spark, data_dir, "contract_services")
@@ -71,6 +74,7 @@ SELECT co_id, sncode, seqno, cs_activ_date, cs_deactiv_date FROM (
 """
 
 
+@utc_job
 def agg_customers_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the gold status aggregate from the customer dimension."""
     name = table_name(spark, "gold", "agg_customers_status")
@@ -84,6 +88,7 @@ AGG_CUSTOMERS_STATUS_SQL = (
 )
 
 
+@utc_job
 def fct_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the contract fact table and return its rows."""
     name = table_name(spark, "silver", "fct_contract")
@@ -103,6 +108,7 @@ FROM contracts c LEFT JOIN contract_services s ON s.co_id = c.co_id
 """
 
 
+@utc_job
 def fct_data_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the usage fact from all bronze usage rows (laid out by load day)."""
     name = table_name(spark, "silver", "fct_data")
@@ -121,6 +127,7 @@ FROM usage_records"""
 FCT_DATA_FULL_LOAD_SQL = FCT_DATA_SELECT
 
 
+@utc_job
 def fct_data_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """First load the usage rows before the split time, then merge all usage incrementally
     (one-day lookback from the fact's latest load) and return the fact."""
@@ -155,6 +162,7 @@ SELECT s.* FROM src s WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.natural_k
 """
 
 
+@utc_job
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh silver and gold from the eight bronze tables; returns the status aggregate."""
     bronze = {n: table(spark, data_dir, n) for n in BRONZE_TABLES}
@@ -171,6 +179,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_WAREHOUSE_SQL = AGG_CUSTOMERS_STATUS_SQL
 
 
+@utc_job
 def model_unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the declared lists in the dimension's status and the contract fact's
     type and status."""
@@ -200,6 +209,7 @@ WHERE status NOT IN ('Active', 'Inactive') GROUP BY status
 """
 
 
+@utc_job
 def registered_date_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension rows whose registered_date is NULL or empty."""
     return not_blank(_dimension(spark, data_dir), "registered_date").select(
@@ -212,6 +222,7 @@ REGISTERED_DATE_BLANK_SQL = (
 )
 
 
+@utc_job
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared suite of 17 checks over bronze and the models."""
     bronze = {n: table(spark, data_dir, n) for n in BRONZE_TABLES}

@@ -28,3 +28,17 @@ def _pairs():
 def test_job_matches_reference_sql(spark, job, sql, folder, sf01, odd):
     data_dir = sf01 if folder == "sf0.01" else odd
     assert_same(job(spark, data_dir), duckdb_for(data_dir), sql)
+
+
+TIME_SENSITIVE = {"hourly_load_counts", "late_arriving_usage", "refine_usage_by_timestamp",
+                  "usage_per_cell_hour", "missing_load_hours", "usage_freshness"}
+
+
+@pytest.mark.parametrize("job,sql", [p for p in _pairs() if p.id in TIME_SENSITIVE])
+def test_jobs_ignore_the_callers_time_zone(spark, job, sql, sf01):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, sf01), duckdb_for(sf01), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
