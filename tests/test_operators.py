@@ -273,3 +273,36 @@ def test_ingest_each_file_once_across_restarts(spark, scratch_dir):
         ingest_new_files(spark, watched, table, rejects, ckpt)
         counts.append(read_bronze(spark, table).count())
     assert counts == [1, 2, 2]
+
+
+def test_snapshot_load_missing_and_empty_folders(spark, scratch_dir):
+    from telco_lake.plans.pipelines import load_snapshot
+    contract = FeedContract("t", ("a", "b"))
+    folder = os.path.join(scratch_dir, "extracts")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "x.csv"), "w") as fh:
+        fh.write("a,b\n1,2\n3,4\n")
+    table = "telco_test.snapshot"
+    first = load_snapshot(spark, contract, folder, table)
+    assert first.table.count() == 2 and first.rows_written == 2
+    assert load_snapshot(spark, contract, folder, table).table.count() == 2
+    with pytest.raises(Exception):
+        load_snapshot(spark, contract, os.path.join(scratch_dir, "missing"), table)
+    assert spark.table(table).count() == 2
+    empty = os.path.join(scratch_dir, "empty")
+    os.makedirs(empty)
+    assert load_snapshot(spark, contract, empty, table).table.count() == 0
+
+
+def test_usage_load_append_doubles_and_replace_keeps(spark, scratch_dir):
+    from telco_lake.plans.pipelines import load_usage
+    folder = os.path.join(scratch_dir, "usage")
+    os.makedirs(folder)
+    for i in range(3):
+        with open(os.path.join(folder, f"f{i}.cdr"), "w") as fh:
+            fh.write(";".join([str(i)] * 48) + "\n")
+    for mode, expected in (("append", [3, 6]), ("replace", [3, 3])):
+        table = f"telco_test.usage_{mode}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        counts = [load_usage(spark, folder, table, mode).table.count() for _ in range(2)]
+        assert counts == expected
