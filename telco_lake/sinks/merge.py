@@ -49,13 +49,16 @@ def read_high_water_mark(spark: SparkSession, table: str, column: str,
 
 
 def reduce_to_latest(source: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
-    """One source row per key: the greatest by ``order``, then by the other columns (NULL
-    lowest). The ``row_number() == 1`` filter is limited per task before the shuffle."""
+    """One source row per non-NULL key: the greatest by ``order``, then by the other columns
+    (NULL lowest); rows with a NULL key never match anything and are all kept. The
+    ``row_number() == 1`` filter is limited per task before the shuffle."""
     rest = [c for c in source.columns if c != key]
     w = Window.partitionBy(key).orderBy(*[o.desc_nulls_last() for o in order],
                                         *[F.col(c).desc_nulls_last() for c in rest])
-    return (source.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-                  .drop("_rn"))
+    keyed = (source.where(F.col(key).isNotNull())
+                   .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+                   .drop("_rn"))
+    return keyed.unionByName(source.where(F.col(key).isNull()))
 
 
 def assert_unique_keys(source: DataFrame, key: str) -> None:

@@ -104,6 +104,11 @@ def test_merge_rejects_duplicate_source_keys_before_writing(spark):
     assert [r["v"] for r in spark.table(t).collect()] == ["1"]
     merge_into(src, t, "k", "day", F.col("ts").cast("date"), reduce_by=[F.col("ts")])
     assert [r["v"] for r in spark.table(t).collect()] == ["3"]
+    nulls = spark.createDataFrame([(None, "n1", dt.datetime(2026, 3, 3)),
+                                   (None, "n2", dt.datetime(2026, 3, 3))],
+                                  "k string, v string, ts timestamp")
+    merge_into(nulls, t, "k", "day", F.col("ts").cast("date"), reduce_by=[F.col("ts")])
+    assert sorted(r["v"] for r in spark.table(t).collect()) == ["3", "n1", "n2"]
 
 
 def test_merge_keep_newer_ignores_older_rows(spark):
