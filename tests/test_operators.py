@@ -311,3 +311,30 @@ def test_usage_load_append_doubles_and_replace_keeps(spark, scratch_dir):
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         counts = [load_usage(spark, folder, table, mode).table.count() for _ in range(2)]
         assert counts == expected
+
+
+def test_merging_the_same_source_twice_changes_nothing(spark):
+    t = "telco_test.merge_idem"
+    _fact_table(spark, t, [("a", "1", dt.datetime(2026, 3, 1, 10)),
+                           ("b", "2", dt.datetime(2026, 3, 2, 10))])
+    src = spark.createDataFrame([("a", "5", dt.datetime(2026, 3, 3)),
+                                 ("c", "6", dt.datetime(2026, 3, 4))],
+                                "k string, v string, ts timestamp")
+    merge_into(src, t, "k", "day", F.col("ts").cast("date"))
+    once = sorted(tuple(r) for r in spark.table(t).collect())
+    merge_into(src, t, "k", "day", F.col("ts").cast("date"))
+    assert sorted(tuple(r) for r in spark.table(t).collect()) == once
+
+
+def test_accepted_plus_rejected_lines_equal_all_lines(spark, scratch_dir):
+    good = ";".join(["g"] * 48)
+    files = {"ok1.cdr": [good] * 3, "ok2.cdr.gz": [good] * 2, "bad.cdr": [good, "a;b;c"],
+             "worse.cdr": ["x"]}
+    for name, lines in files.items():
+        data = ("\n".join(lines) + "\n").encode()
+        with open(os.path.join(scratch_dir, name), "wb") as fh:
+            fh.write(gzip.compress(data) if name.endswith(".gz") else data)
+    gate = read_usage_files(spark, scratch_dir)
+    accepted = gate.rows.count()
+    rejected = gate.rejects.agg(F.sum("lines")).first()[0]
+    assert accepted == 5 and accepted + rejected == sum(len(v) for v in files.values())
