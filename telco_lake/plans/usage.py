@@ -171,7 +171,7 @@ def usage_file_summary(usage: DataFrame) -> DataFrame:
 
 def closing_time(opened: Column, duration: Column) -> Column:
     """Opening time plus a duration in (possibly fractional) seconds, to the microsecond."""
-    micros = F.round(duration * F.lit(1_000_000)).cast("bigint")
+    micros = F.round(duration * F.lit(1_000_000)).try_cast("bigint")
     return F.timestamp_micros(F.unix_micros(opened) + micros)
 
 

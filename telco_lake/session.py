@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from contextlib import contextmanager
 from collections.abc import Iterator
@@ -15,11 +16,16 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs stage intermediate tables and keep streaming checkpoints there, never on a machine-local
     path. The setting must be made by whoever builds the session.
     """
+    sc = spark.sparkContext
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
+        value = sc.getCheckpointDir()
+    if not value and sc.master.startswith("local"):
+        # A local session runs on one machine, so a temporary folder is shared by all its tasks.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="telco-lake-"))
+        value = sc.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

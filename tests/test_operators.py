@@ -338,3 +338,13 @@ def test_accepted_plus_rejected_lines_equal_all_lines(spark, scratch_dir):
     accepted = gate.rows.count()
     rejected = gate.rejects.agg(F.sum("lines")).first()[0]
     assert accepted == 5 and accepted + rejected == sum(len(v) for v in files.values())
+
+
+def test_closing_time_never_fails_on_odd_durations(spark):
+    from telco_lake.functions.parsing import to_number
+    from telco_lake.plans.usage import closing_time
+    opened = dt.datetime(2026, 3, 1, 10, 0, 0)
+    rows = spark.createDataFrame([(opened, d) for d in ("60.5", "NaN", "Infinity", "x", None)],
+                                 "t timestamp, d string")
+    got = [r[0] for r in rows.select(closing_time(F.col("t"), to_number("d"))).collect()]
+    assert got == [opened + dt.timedelta(seconds=60.5), None, None, None, None]
