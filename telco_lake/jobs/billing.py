@@ -85,14 +85,24 @@ FROM counts c LEFT JOIN service_packages p ON p.spcode = c.spcode
 """
 
 
+# Output order of the current-version account table: integer fields first, then text.
+CURRENT_ACCOUNT_COLUMNS = (
+    "customer_id", "customer_id_high", "tmcode", "custcode", "cstype", "csactivated",
+    "csdeactivated", "customer_dealer", "cslevel", "prgcode", "billcycle", "cscurbalance",
+    "csclimit", "birthdate", "cssex", "passportno", "cslanguage", "marketing_flag", "csentdate",
+    "csmoddate", "rec_version", "flg_error", "error_desc", "stg_record_load_date",
+)
+
+
 @utc_job
 def customer_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each customer account."""
-    return billing.current_accounts(table(spark, data_dir, "cust_accounts"))
+    return billing.current_accounts(table(spark, data_dir, "cust_accounts")).select(
+        *CURRENT_ACCOUNT_COLUMNS)
 
 
-CUSTOMER_LATEST_VERSION_SQL = """
-SELECT * EXCLUDE (rn) FROM (
+CUSTOMER_LATEST_VERSION_SQL = f"""
+SELECT {", ".join(CURRENT_ACCOUNT_COLUMNS)} FROM (
   SELECT *, row_number() OVER (
     PARTITION BY customer_id
     ORDER BY stg_record_load_date DESC NULLS LAST, csmoddate DESC NULLS LAST,
