@@ -362,3 +362,16 @@ SELECT msisdn, min(opened) AS session_start, max(opened) + INTERVAL 30 MINUTE AS
        count(*) AS records, coalesce(sum(bytes), 0) AS total_bytes
 FROM s GROUP BY msisdn, sid
 """
+
+
+@utc_job
+def usage_by_node_load_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, files and bytes per gateway node and load hour."""
+    return plans.usage_by_node_load_hour(_usage(spark, data_dir))
+
+
+USAGE_BY_NODE_LOAD_HOUR_SQL = f"""
+SELECT node_id, strftime(rec_created, '%Y-%m-%d %H') AS load_hour, count(*) AS rows,
+       count(DISTINCT output_filename) AS files, {_bytes('total_volume')} AS total_bytes
+FROM usage_records GROUP BY 1, 2
+"""

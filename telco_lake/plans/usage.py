@@ -335,3 +335,14 @@ def usage_sessions_by_line(usage: DataFrame, gap_minutes: int = 30) -> DataFrame
                            ["records", "total_bytes"]).select(
         "msisdn", "session_start", (F.col("session_last") + gap).alias("session_end"),
         F.col("records").cast("bigint"), F.col("total_bytes").cast("bigint"))
+
+
+def usage_by_node_load_hour(usage: DataFrame) -> DataFrame:
+    """Rows, distinct decoded files and bytes per gateway node and load hour, to spot a gateway
+    whose files arrive late or not at all."""
+    return usage.groupBy("node_id", F.date_format("rec_created", "yyyy-MM-dd HH")
+                         .alias("load_hour")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("output_filename").alias("files"),
+        bytes_sum("total_volume").alias("total_bytes"),
+    )
