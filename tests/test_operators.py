@@ -348,3 +348,16 @@ def test_closing_time_never_fails_on_odd_durations(spark):
                                  "t timestamp, d string")
     got = [r[0] for r in rows.select(closing_time(F.col("t"), to_number("d"))).collect()]
     assert got == [opened + dt.timedelta(seconds=60.5), None, None, None, None]
+
+
+def test_incremental_fact_run_repeated_changes_nothing(spark, sf001):
+    from telco_lake.plans.pipelines import read_fct_data, refresh_fct_data
+    usage = spark.read.parquet(f"{sf001}/usage_records.parquet")
+    table = "telco_test.fct_repeat"
+    refresh_fct_data(spark, usage.where(F.col("rec_created") < F.lit(dt.datetime(2026, 3, 20))),
+                     table, full_refresh=True)
+    refresh_fct_data(spark, usage, table)
+    once = read_fct_data(spark, table)
+    once_rows = sorted(map(str, once.collect()))
+    refresh_fct_data(spark, usage, table)
+    assert sorted(map(str, read_fct_data(spark, table).collect())) == once_rows
