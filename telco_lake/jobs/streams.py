@@ -6,6 +6,8 @@ available input and returns the sink's contents.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from telco_lake.jobs.common import table, table_name, utc_job
@@ -23,6 +25,11 @@ OPENED_SQL = ("(CASE WHEN regexp_full_match(record_opening_time, '[0-9]{14}') "
               "THEN try_strptime(record_opening_time, '%Y%m%d%H%M%S') END)")
 
 
+def _run_suffix() -> str:
+    """A suffix that keeps each run's sink table apart from earlier runs'."""
+    return uuid.uuid4().hex[:12]
+
+
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = table(spark, data_dir, "usage_records").schema
     return streams.usage_stream(spark, f"{data_dir.rstrip('/')}/usage_records.parquet", schema)
@@ -31,7 +38,7 @@ def _source(spark: SparkSession, data_dir: str) -> DataFrame:
 @utc_job
 def stream_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming records and bytes per opening hour, written to an hourly sink table."""
-    sink = table_name(spark, "gold", f"usage_hourly_{scratch_path(spark, 'x')[-12:]}")
+    sink = table_name(spark, "gold", f"usage_hourly_{_run_suffix()}")
     streams.run_hourly_usage(_source(spark, data_dir), sink,
                              scratch_path(spark, "hourly-checkpoint"))
     return spark.table(sink).select("usage_hour", "records", "total_bytes")
@@ -47,7 +54,7 @@ FROM usage_records WHERE {OPENED_SQL} IS NOT NULL GROUP BY 1
 @utc_job
 def stream_fct_data_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usage fact kept current by upserting each micro-batch."""
-    sink = table_name(spark, "silver", f"fct_data_stream_{scratch_path(spark, 'x')[-12:]}")
+    sink = table_name(spark, "silver", f"fct_data_stream_{_run_suffix()}")
     streams.run_fct_data_upsert(_source(spark, data_dir), sink,
                                 scratch_path(spark, "fct-checkpoint"))
     return read_fct_data(spark, sink)
@@ -80,7 +87,7 @@ STREAM_USAGE_DEDUP_SQL = "SELECT DISTINCT * FROM usage_records"
 @utc_job
 def stream_subscriber_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity sessions per subscriber line (openings at most 30 minutes apart)."""
-    sink = table_name(spark, "gold", f"sessions_{scratch_path(spark, 'x')[-12:]}")
+    sink = table_name(spark, "gold", f"sessions_{_run_suffix()}")
     streams.run_subscriber_sessions(_source(spark, data_dir), sink,
                                     scratch_path(spark, "sessions-checkpoint"))
     return spark.table(sink).select("msisdn", "session_start", "session_end", "records",
