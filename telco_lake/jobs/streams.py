@@ -46,7 +46,7 @@ def stream_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_HOURLY_USAGE_SQL = f"""
 SELECT date_trunc('hour', {OPENED_SQL}) AS usage_hour, count(*) AS records,
-       coalesce(sum(TRY_CAST(total_volume AS BIGINT)), 0) AS total_bytes
+       CAST(coalesce(sum(TRY_CAST(total_volume AS BIGINT)), 0) AS BIGINT) AS total_bytes
 FROM usage_records WHERE {OPENED_SQL} IS NOT NULL GROUP BY 1
 """
 
@@ -105,6 +105,6 @@ g AS (SELECT *, CASE WHEN lag(opened) OVER w IS NULL
 s AS (SELECT *, sum(new_session) OVER (PARTITION BY msisdn ORDER BY opened
                                        ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT msisdn, min(opened) AS session_start, max(opened) + INTERVAL 30 MINUTE AS session_end,
-       count(*) AS records, coalesce(sum(bytes), 0) AS total_bytes
+       count(*) AS records, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes
 FROM s GROUP BY msisdn, sid
 """

@@ -27,7 +27,7 @@ LATEST_RECORD_ORDER = ", ".join(
 
 
 def _bytes(c: str) -> str:
-    return f"coalesce(sum(TRY_CAST({c} AS BIGINT)), 0)"
+    return f"CAST(coalesce(sum(TRY_CAST({c} AS BIGINT)), 0) AS BIGINT)"
 
 
 @utc_job
@@ -359,7 +359,7 @@ g AS (SELECT *, CASE WHEN lag(opened) OVER w IS NULL
 s AS (SELECT *, sum(new_session) OVER (PARTITION BY msisdn ORDER BY opened
                                        ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT msisdn, min(opened) AS session_start, max(opened) + INTERVAL 30 MINUTE AS session_end,
-       count(*) AS records, coalesce(sum(bytes), 0) AS total_bytes
+       count(*) AS records, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes
 FROM s GROUP BY msisdn, sid
 """
 
