@@ -74,19 +74,25 @@ def high_water_mark(df: DataFrame, column: str = "rec_created") -> Column:
     return F.max(column)
 
 
+def _freshness_status(newest: Column, now: dt.datetime | None, warn_after: dt.timedelta,
+                      error_after: dt.timedelta) -> tuple[Column, Column]:
+    """Age in whole seconds of ``newest`` at ``now``, and pass/warn/error."""
+    age = F.floor((F.unix_micros(run_timestamp(now)) - F.unix_micros(newest))
+                  / F.lit(1_000_000)).cast("bigint")
+    status = (F.when(newest.isNull(), "error")
+                .when(age > int(error_after.total_seconds()), "error")
+                .when(age > int(warn_after.total_seconds()), "warn")
+                .otherwise("pass"))
+    return age, status
+
+
 def freshness(df: DataFrame, column: str = "rec_created", now: dt.datetime | None = None,
               warn_after: dt.timedelta = dt.timedelta(hours=1),
               error_after: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
     """One row: the newest ``column`` value, its age in whole seconds and pass/warn/error."""
     newest = df.agg(F.max(column).alias("max_loaded_at"))
-    age = F.floor((F.unix_micros(run_timestamp(now)) - F.unix_micros("max_loaded_at"))
-                  / F.lit(1_000_000))
-    status = (F.when(F.col("max_loaded_at").isNull(), "error")
-                .when(F.col("age_seconds") > int(error_after.total_seconds()), "error")
-                .when(F.col("age_seconds") > int(warn_after.total_seconds()), "warn")
-                .otherwise("pass"))
-    return (newest.withColumn("age_seconds", age.cast("bigint"))
-                  .withColumn("status", status))
+    age, status = _freshness_status(F.col("max_loaded_at"), now, warn_after, error_after)
+    return newest.select("max_loaded_at", age.alias("age_seconds"), status.alias("status"))
 
 
 @dataclass(frozen=True)
@@ -107,53 +113,61 @@ class Check:
     minimum: int = 100_000
 
 
+SINGLE_PASS_KINDS = ("not_null", "not_blank", "accepted_values", "freshness")
+
+
 def check_report(tables: dict[str, DataFrame], checks: Sequence[Check],
-                 now: dt.datetime | None = None) -> DataFrame:
-    """Run ``checks`` over ``tables``: one row per check with ``failures`` and ``status``."""
+                 now: dt.datetime | None = None,
+                 warn_after: dt.timedelta = dt.timedelta(hours=1),
+                 error_after: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
+    """Run ``checks`` over ``tables``: one row per check with ``failures`` and ``status``.
+
+    Row checks, accepted values (distinct unexpected values) and freshness of one table share a
+    single aggregate, so each table or model is computed once for them; uniqueness and hourly
+    volume checks add one grouped aggregate each.
+    """
     parts: list[DataFrame] = []
-    row_checks: dict[str, list[Check]] = {}
-    for chk in checks:
-        if chk.kind in ("not_null", "not_blank"):
-            row_checks.setdefault(chk.table, []).append(chk)
-    # Row-level checks: one aggregate (a single scan) per table.
-    for table, chks in row_checks.items():
+    for table in dict.fromkeys(chk.table for chk in checks):
+        chks = [c for c in checks if c.table == table and c.kind in SINGLE_PASS_KINDS]
+        if not chks:
+            continue
         aggs = []
-        for chk in chks:
-            cond = (F.col(chk.column).isNull() if chk.kind == "not_null"
-                    else F.coalesce(F.col(chk.column), F.lit("")) == "")
-            aggs.append(F.count_if(cond).alias(f"c{len(aggs)}"))
-        counts = tables[table].agg(*aggs)
-        stacked = F.stack(F.lit(len(chks)), *[
-            x for i, chk in enumerate(chks)
-            for x in (F.lit(chk.table), F.lit(chk.name), F.col(f"c{i}").cast("bigint"))
-        ]).alias("table_name", "check_name", "failures")
-        parts.append(counts.select(stacked))
+        for i, chk in enumerate(chks):
+            col = F.col(chk.column)
+            if chk.kind == "not_null":
+                aggs.append(F.count_if(col.isNull()).alias(f"c{i}"))
+            elif chk.kind == "not_blank":
+                aggs.append(F.count_if(F.coalesce(col, F.lit("")) == "").alias(f"c{i}"))
+            elif chk.kind == "accepted_values":
+                unexpected = F.when(col.isNotNull() & ~col.isin(list(chk.values)), col)
+                aggs.append(F.count_distinct(unexpected).alias(f"c{i}"))
+            else:
+                aggs.append(F.max(col).alias(f"c{i}"))
+        row = tables[table].agg(*aggs)
+        entries = []
+        for i, chk in enumerate(chks):
+            if chk.kind == "freshness":
+                _, status = _freshness_status(F.col(f"c{i}"), now, warn_after, error_after)
+                failures = F.when(status == "pass", 0).otherwise(1).cast("bigint")
+            else:
+                failures = F.col(f"c{i}").cast("bigint")
+                status = F.when(failures == 0, "pass").otherwise("fail")
+            entries += [F.lit(chk.table), F.lit(chk.name), failures, status]
+        parts.append(row.select(F.stack(F.lit(len(chks)), *entries).alias(
+            "table_name", "check_name", "failures", "status")))
     for chk in checks:
         df = tables[chk.table]
         if chk.kind == "unique":
-            failures = unique(df, chk.column).agg(F.count(F.lit(1)).alias("failures"))
-        elif chk.kind == "accepted_values":
-            failures = accepted_values(df, chk.column, chk.values).agg(
-                F.count(F.lit(1)).alias("failures"))
+            found = unique(df, chk.column)
         elif chk.kind == "min_rows_per_hour":
-            failures = hourly_floor(df, chk.column, chk.minimum).agg(
-                F.count(F.lit(1)).alias("failures"))
+            found = hourly_floor(df, chk.column, chk.minimum)
         else:
             continue
-        parts.append(failures.select(F.lit(chk.table).alias("table_name"),
-                                     F.lit(chk.name).alias("check_name"),
-                                     F.col("failures").cast("bigint")))
+        counted = found.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+        parts.append(counted.select(
+            F.lit(chk.table).alias("table_name"), F.lit(chk.name).alias("check_name"),
+            "failures", F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status")))
     report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    report = report.withColumn(
-        "status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
-    for chk in checks:
-        if chk.kind == "freshness":
-            fresh = freshness(tables[chk.table], chk.column, now).select(
-                F.lit(chk.table).alias("table_name"), F.lit(chk.name).alias("check_name"),
-                F.when(F.col("status") == "pass", 0).otherwise(1).cast("bigint").alias(
-                    "failures"),
-                F.col("status"))
-            report = report.unionByName(fresh)
+    for part in parts[1:]:
+        report = report.unionByName(part)
     return report
