@@ -86,3 +86,38 @@ def test_hierarchy_matches_walk(spark, parents):
     df = spark.createDataFrame(list(parents.items()), "id bigint, parent bigint")
     got = {r["id"]: (r["root"], r["depth"]) for r in resolve_roots(df).collect()}
     assert got == _roots(parents)
+
+
+INTERVAL = st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 3000),
+                     st.integers(0, 120))
+
+
+def _sessions(intervals, gap):
+    out = []
+    for key in sorted({k for k, _, _ in intervals}):
+        spans = sorted((s, s + d) for k, s, d in intervals if k == key)
+        start, last, n = spans[0][0], spans[0][1], 1
+        for s, e in spans[1:]:
+            if s > last + gap:
+                out.append((key, start, last, n))
+                start, last, n = s, e, 0
+            last = max(last, e)
+            n += 1
+        out.append((key, start, last, n))
+    return sorted(out)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(INTERVAL, min_size=1, max_size=60), st.sampled_from([60, 300, 1800]),
+       st.sampled_from([60, 600, 3600, 86400]))
+def test_merge_intervals_matches_sweep(spark, intervals, gap, bucket):
+    from telco_lake.operators.sessions import merge_intervals
+    rows = [(k, BASE + dt.timedelta(minutes=s), BASE + dt.timedelta(minutes=s + d))
+            for k, s, d in intervals]
+    df = spark.createDataFrame(rows, "k string, start timestamp, last timestamp") \
+        .withColumn("n", F.lit(1).cast("bigint"))
+    got = sorted((r["k"], r["session_start"], r["session_last"], r["n"]) for r in
+                 merge_intervals(df, "k", "start", "last", gap, ["n"], bucket).collect())
+    want = [(k, BASE + dt.timedelta(minutes=s), BASE + dt.timedelta(minutes=e), n)
+            for k, s, e, n in _sessions(intervals, gap / 60)]
+    assert got == want
