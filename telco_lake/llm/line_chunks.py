@@ -3,8 +3,7 @@
 A document is cut into chunks of lines where a rolling hash over the last line hashes says so.
 The cuts depend on the lines alone, so a shared passage is cut alike wherever it stands and
 inserted lines move no later cut. Chunks of equal hash are compared byte by byte with their first
-occurrence; equal ones are removed and the first stays. Only DataFrame operations are used, and
-only the texts of chunks whose hash repeats are shuffled for the comparison.
+occurrence; equal ones are removed and the first stays. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telco_lake.llm.columns import let, restore_row
+from telco_lake.session import cut_lineage
 
 CUT_WINDOW = 2      # line hashes in the rolling hash
 CUT_ONE_IN = 3      # cuts follow one line in so many, on average
@@ -22,16 +22,15 @@ MIN_WORDS = 10      # nor is one of fewer words
 
 def chunk_starts(hashes: Column) -> Column:
     """Indexes of the lines that begin a chunk, from the line hashes; 0 is always one."""
-    rolled = F.transform(hashes, lambda _, i: F.xxhash64(
-        *[F.get(hashes, i - k) for k in range(CUT_WINDOW, 0, -1)]))
+    rolled = lambda i: F.xxhash64(*[F.get(hashes, i - k) for k in range(CUT_WINDOW, 0, -1)])
     return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: (i == 0) | (
-        (i >= CUT_WINDOW) & (F.pmod(F.get(rolled, i), F.lit(CUT_ONE_IN)) == 0)))
+        (i >= CUT_WINDOW) & (F.pmod(rolled(i), F.lit(CUT_ONE_IN)) == 0)))
 
 
 def line_chunks(text: Column) -> Column:
     """The chunks of a text: array of (first_line, n_lines, chunk)."""
     def cut(lines: Column) -> Column:
-        starts = chunk_starts(F.transform(lines, lambda x: F.xxhash64(x)))
+        starts = let(F.transform(lines, lambda x: F.xxhash64(x)), chunk_starts)
         return let(starts, lambda s: F.transform(s, lambda start, i: let(
             F.coalesce(F.get(s, i + 1), F.size(lines)) - start, lambda n: F.struct(
                 start.alias("first_line"), n.alias("n_lines"),
@@ -52,16 +51,17 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         F.col("text").isNotNull())
     chunks = own.select("doc_id", F.xxhash64("text").alias("text_hash"), chunk).select(
         "doc_id", "text_hash", "c.*").where(F.col("n_lines") >= MIN_LINES).withColumn(
+        "chunk_hash", F.xxhash64("chunk"))
+    common = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
+    again = cut_lineage(chunks.join(common, "chunk_hash").withColumn(
         "n_words", F.regexp_count("chunk", F.lit(r"[^\x20\x09-\x0D]+"))).where(
-        F.col("n_words") >= MIN_WORDS).withColumn("chunk_hash", F.xxhash64("chunk"))
+        F.col("n_words") >= MIN_WORDS))
     place = F.struct("doc_id", "text_hash", "first_line")
-    first = chunks.groupBy("chunk_hash").agg(F.min(place).alias("first"), F.max(place).alias("last")
-                                            ).where("first != last").select("chunk_hash", "first")
-    again = chunks.join(first, "chunk_hash")
-    original = again.where(place == F.col("first")).select(
-        "chunk_hash", F.col("chunk").alias("original")).dropDuplicates(["chunk_hash"])
-    return again.where(place != F.col("first")).join(original, "chunk_hash").where(
-        F.col("chunk") == F.col("original")).select(
+    first = again.groupBy("chunk_hash").agg(F.min(place).alias("first"))
+    original = again.join(first, "chunk_hash").where(place == F.col("first")).select(
+        "chunk_hash", "first", F.col("chunk").alias("original")).dropDuplicates(["chunk_hash"])
+    return again.join(original, "chunk_hash").where(
+        (place != F.col("first")) & (F.col("chunk") == F.col("original"))).select(
         "doc_id", "text_hash", "first_line", "n_lines", "n_words", "chunk",
         F.col("first.doc_id").alias("first_doc_id"), F.col("first.first_line").alias("first_at"))
 
