@@ -26,9 +26,11 @@ from tokenizers import Tokenizer
 
 from telco_lake.session import scratch_path
 
-SHARD_TOKENS = 2_000_000   # a shard ends with the document that reaches so many ids
-KEPT_WORDS = 1_000_000     # words whose ids a task remembers before it starts afresh
+SHARD_TOKENS = 500_000   # a shard ends with the document that reaches so many ids
+KEPT_WORDS = 700_000       # words whose ids a task remembers before it starts afresh
 HEADER = struct.Struct("<4sIQ")   # mark, number of planes, number of ids
+WORDS_AT_ONCE = 5_000      # given to the tokenizer in one call
+TEXTS_AT_ONCE = 200
 MARK = b"WVM1"
 
 
@@ -37,7 +39,7 @@ class Shard:
 
     def __init__(self, planes: list[np.ndarray], n: int):
         self.planes, self.n = planes, n  # each plane: its n bits as 0 and 1
-        self.ones = [np.concatenate([[0], np.cumsum(p, dtype=np.int64)]) for p in planes]
+        self.ones = [np.concatenate([np.zeros(1, np.int32), np.cumsum(p, dtype=np.int32)]) for p in planes]
         self.zeros = [n - int(o[-1]) for o in self.ones]
 
     @classmethod
@@ -123,8 +125,10 @@ class WordTokenizer:
         for text in texts:
             new.update(set(text.split(" ")).difference(self.known))
         words = list(new)
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            some = words[i:i + WORDS_AT_ONCE]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, np.uint32).tobytes()
         last = np.uint32(end).tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, text.split(" ")), last]), np.uint32)
                 for text in texts]
@@ -165,15 +169,16 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                 pa.array([Shard.build(ids).to_bytes()], pa.binary())], names=schema.names)
 
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for doc, ids in zip(batch.column("doc_id").to_pylist(),
-                                _tokenizers[key].encode(texts, end_id)):
-                docs_here.append(doc)
-                ids_here.append(ids)
-                size += len(ids)
-                if size >= SHARD_TOKENS:
-                    yield shard()
-                    number, docs_here, ids_here, size = number + 1, [], [], 0
+            for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(i, TEXTS_AT_ONCE)
+                for doc, ids in zip(some.column("doc_id").to_pylist(), _tokenizers[key].encode(
+                        some.column("text").to_pylist(), end_id)):
+                    docs_here.append(doc)
+                    ids_here.append(ids)
+                    size += len(ids)
+                    if size >= SHARD_TOKENS:
+                        yield shard()
+                        number, docs_here, ids_here, size = number + 1, [], [], 0
         if docs_here:
             yield shard()
 
