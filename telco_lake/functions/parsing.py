@@ -14,7 +14,8 @@ OPENING_TIME_PATTERN = "yyyyMMddHHmmss"
 # A plain decimal number: optional sign, digits, optional fraction. No exponent, no spaces.
 PLAIN_DECIMAL_REGEX = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 # An ISO calendar date, optionally followed by a space and a time of day.
-ISO_DATE_PREFIX_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?$"
+ISO_DATE_PREFIX_REGEX = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                         r"( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?$")
 
 
 def as_column(c: Column | str) -> Column:
@@ -53,8 +54,9 @@ def date_parts(c: Column | str = "record_opening_time") -> tuple[Column, Column,
 
 
 def to_number(c: Column | str) -> Column:
-    """Text as a double; NULL when it is not a number."""
-    return as_column(c).try_cast("double")
+    """Plain decimal text as a double; NULL for anything else ("5d", "NaN" and "Infinity" too)."""
+    c = as_column(c)
+    return F.when(c.rlike(PLAIN_DECIMAL_REGEX), c.try_cast("double"))
 
 
 def number_text(c: Column | str) -> Column:

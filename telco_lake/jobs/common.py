@@ -14,10 +14,10 @@ from telco_lake.sources.feeds import read_table
 
 # Fixed run time of the reproducible jobs (the models stamp run dates; freshness needs a clock).
 RUN_DATE = dt.date(2026, 4, 1)
-RUN_TIME = dt.datetime(2026, 4, 1, 0, 0, 0)
-FRESHNESS_NOW = dt.datetime(2026, 5, 1, 0, 0, 0)
+RUN_TIME = dt.datetime(2026, 4, 1, tzinfo=dt.UTC)
+FRESHNESS_NOW = dt.datetime(2026, 5, 1, tzinfo=dt.UTC)
 # Split point between a first load and a later batch for the incremental jobs.
-FIRST_LOAD_BEFORE = dt.datetime(2026, 3, 20, 0, 0, 0)
+FIRST_LOAD_BEFORE = dt.datetime(2026, 3, 20, tzinfo=dt.UTC)
 
 LAYER_NAMESPACES = {
     "bronze": "telco_bronze",
@@ -52,10 +52,12 @@ def utc_job(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSes
 
     The feeds carry UTC wall-clock times and no job converts zones. Spark binds the session
     time zone into time expressions when a DataFrame is analysed, so the returned DataFrame
-    keeps UTC semantics when it is executed later.
+    keeps UTC semantics when it is executed later. While a job writes its tables, joins on a heavy
+    account or line are split even where a later step would reuse their partitioning.
     """
     @functools.wraps(job)
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        with conf(spark, spark__sql__session__timeZone="UTC"):
+        with conf(spark, spark__sql__session__timeZone="UTC",
+                  spark__sql__adaptive__forceOptimizeSkewedJoin="true"):
             return job(spark, data_dir)
     return run

@@ -101,9 +101,11 @@ def bucketed_usage_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     # (day, type, bucket).
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = max(BUCKETS, -(-parts // BUCKETS) * BUCKETS)
+    # A copy of record_type lays the table out: partition values cannot tell "" from NULL.
     laid_out = (usage.withColumn("load_day", F.col("rec_created").cast("date"))
+                     .withColumn("record_kind", F.col("record_type"))
                      .repartition(parts, "charging_id"))
-    replace(laid_out, target, partition_by=["load_day", "record_type"],
+    replace(laid_out, target, partition_by=["load_day", "record_kind"],
             bucket_by=(BUCKETS, "charging_id"))
     return spark.table(target).select(*USAGE_BRONZE_FIELDS)
 

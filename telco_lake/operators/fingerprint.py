@@ -13,9 +13,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """SHA-256 (hex) of the row's content over ``columns`` (all columns by default)."""
     cols = list(columns) if columns is not None else df.columns
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    # JSON writes timestamps to the millisecond only, so they enter as microseconds.
+    exact = [F.unix_micros(c).alias(c) if df.schema[c].dataType == T.TimestampType() else F.col(c)
+             for c in cols]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from telco_lake.session import cut_lineage
 
 
-def resolve_roots(nodes: DataFrame, node: str = "id", parent: str = "parent",
-                  max_rounds: int = 64) -> DataFrame:
+def resolve_roots(nodes: DataFrame, node: str = "id", parent: str = "parent") -> DataFrame:
     """For each node: its top-level ancestor ``root`` and the number of links ``depth``.
 
     ``nodes`` holds one row per node. A parent that names no node ends the chain (the node is a
@@ -34,7 +33,7 @@ def resolve_roots(nodes: DataFrame, node: str = "id", parent: str = "parent",
     )
     state = cut_lineage(state)
     resolved = state.where("done").count()
-    for _ in range(max_rounds):
+    while True:
         open_ = state.where(~F.col("done"))
         hop = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("next_ptr"),
                            F.col("dist").alias("next_dist"), F.col("done").alias("next_done"))

@@ -219,16 +219,15 @@ def missing_load_hours(usage: DataFrame) -> DataFrame:
     not by the data) and anti-joined with the distinct loaded hours.
     """
     spark = usage.sparkSession
-    hour = F.date_trunc("hour", "rec_created")
+    hour = F.floor(F.unix_seconds("rec_created") / 3600)  # since 1970, whatever the time zone
     bounds = usage.agg(F.min(hour).alias("lo"), F.max(hour).alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], "load_hour string")
-    hours = int((bounds["hi"] - bounds["lo"]).total_seconds() // 3600) + 1
-    grid = spark.range(hours).select(
-        F.timestamp_add("HOUR", F.col("id"), F.lit(bounds["lo"])).alias("h"))
+    grid = spark.range(bounds["lo"], bounds["hi"] + 1).select(F.col("id").alias("h"))
     loaded = usage.select(hour.alias("h")).where(F.col("h").isNotNull()).distinct()
     return (grid.join(loaded, "h", "left_anti")
-                .select(F.date_format("h", "yyyy-MM-dd HH").alias("load_hour")))
+                .select(F.date_format(F.timestamp_seconds(F.col("h") * 3600), "yyyy-MM-dd HH")
+                        .alias("load_hour")))
 
 
 def usage_freshness(usage: DataFrame, now: dt.datetime | None = None,
@@ -281,13 +280,15 @@ def usage_sample_by_record_type(usage: DataFrame, fraction: float = 0.01, seed:
     """Bernoulli sample: each row kept independently with its stratum's probability.
 
     ``fractions`` maps a record type to its own probability; other strata (NULL included) use
-    ``fraction``. The same seed and input give the same rows.
+    ``fraction``. A row is drawn by its place in its file, so the same seed and files give the
+    same rows however the files are split into tasks.
     """
     p = F.lit(fraction)
     if fractions:
         m = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(v))])
         p = F.coalesce(m[F.col("record_type")], p)
-    return usage.where(F.rand(seed) < p)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return usage.where(F.pmod(place, F.lit(1 << 30)) < p * (1 << 30))
 
 
 DEFAULT_PREVIEW_COLUMNS = ("charging_id", "msisdn", "record_opening_time", "total_volume")

@@ -90,13 +90,14 @@ def merge_into(source: DataFrame, table: str, key: str, partition_column: str,
         source = reduce_to_latest(source.select(*columns), key, reduce_by)
     else:
         source = source.select(*columns)
-        assert_unique_keys(source, key)
     source = source.withColumn(partition_column, partition_value)
 
     # Stage the reduced source so the merge reads one fixed input.
     staged_source_path = scratch_path(spark, "merge-source")
     source.write.parquet(staged_source_path)
     src = spark.read.parquet(staged_source_path)
+    if reduce_by is None:
+        assert_unique_keys(src, key)
 
     target = spark.table(table)
     src_keys = src.where(F.col(key).isNotNull()).select(key)
@@ -123,7 +124,7 @@ def merge_into(source: DataFrame, table: str, key: str, partition_column: str,
         F.when(take_source, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c)
         for c in columns + [partition_column]
     ])
-    matched_keys = hits.select(key).distinct()
+    matched_keys = part.select(key).join(src_keys, key, "left_semi").distinct()
     inserted = src.join(matched_keys, key, "left_anti").select(*columns, partition_column)
 
     staged_path = scratch_path(spark, "merge-result")
@@ -133,8 +134,8 @@ def merge_into(source: DataFrame, table: str, key: str, partition_column: str,
 
     kept = {r[0] for r in staged.select(partition_column).distinct().collect()}
     for day in affected:
-        if day is not None and day not in kept:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION "
-                      f"({partition_column} = '{day}')")
+        if day not in kept:
+            value = "null" if day is None else f"'{day}'"
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({partition_column} = {value})")
     spark.catalog.refreshTable(table)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telco_lake.functions.parsing import integer_text, decimal_text, typed_date_text
+from telco_lake.operators.joins import lookup_join
 from telco_lake.schemas import FeedContract, USAGE_FEED
 
 # Separator used to read each physical line of a delimited file as one field; the control
@@ -77,7 +78,7 @@ def width_gate_usage(lines: DataFrame, contract: FeedContract = USAGE_FEED) -> G
         F.min("_width").cast("int").alias("min_fields"),
         F.max("_width").cast("int").alias("max_fields"),
     ).where(F.col("bad_lines") > 0))
-    accepted = measured.join(rejects.select("file_path"), "file_path", "left_anti")
+    accepted = lookup_join(measured, rejects.select("file_path"), "file_path", "left_anti")
     text = [F.nullif(F.get(F.col("_fields"), i), F.lit("")).alias(name)
             for i, name in enumerate(contract.fields[:-1])]
     last = F.nullif(F.get(F.col("_fields"), contract.width - 1), F.lit(""))
@@ -129,6 +130,7 @@ def split_by_contract(lines: DataFrame, contract: FeedContract) -> GateResult:
     options = {
         "sep": contract.separator, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        "escape": '"',  # a doubled quote in a quoted field is one quote
     }
     parsed = lines.select("file_path", F.from_csv(F.col("line"), schema.simpleString(), options)
                           .alias("_r"))
@@ -136,7 +138,7 @@ def split_by_contract(lines: DataFrame, contract: FeedContract) -> GateResult:
     rejects = (parsed.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("bad_lines"))
         .where(F.col("bad_lines") > 0))
-    accepted = parsed.join(rejects.select("file_path"), "file_path", "left_anti")
+    accepted = lookup_join(parsed, rejects.select("file_path"), "file_path", "left_anti")
     values = []
     for name in contract.fields:
         v = F.nullif(F.col(f"_r.{name}"), F.lit(""))

@@ -6,12 +6,11 @@ sink whose effect is the same when a micro-batch is replayed after a restart:
 
 * hourly totals are absolute values per hour, merged into the sink by hour;
 * the usage fact is merged keeping the newer row per key;
-* exact-row dedup appends through the file sink, which commits each batch exactly once;
+* exact-row dedup keeps each batch in folders of its own, which a replay replaces;
 * subscriber sessions replace the sessions they supersede (sessions merge when a late record
   bridges a gap).
 
-Rows may arrive up to ``LATENESS`` after newer ones; the event-time watermark waits that long
-before it lets state go, so no row is dropped for lateness within that bound.
+No job uses a watermark: a row is never dropped for coming late, nor for others being early.
 """
 
 from __future__ import annotations
@@ -29,15 +28,15 @@ from telco_lake.plans.pipelines import FCT_DATA_PARTITION, fact_order
 from telco_lake.session import scratch_path
 from telco_lake.sinks.merge import merge_into
 from telco_lake.sinks.tables import ensure_namespace, overwrite_partitions, table_exists
+from telco_lake.streaming.ingest import ANY_AGE
 
-LATENESS = "21 days"
 SESSION_GAP_MINUTES = 30
 
 
 def usage_stream(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze usage rows from Parquet files arriving under ``path`` (or one file)."""
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet"):
@@ -64,20 +63,21 @@ def _create_empty(spark: SparkSession, table: str, schema: str, partition_by: li
 HOURLY_SCHEMA = "usage_hour timestamp, records bigint, total_bytes bigint, usage_day date"
 
 
-def hourly_usage_updates(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Running records and bytes per opening hour (update mode emits changed hours)."""
+def hourly_usage_updates(stream: DataFrame) -> DataFrame:
+    """Running records and bytes per opening hour (update mode emits changed hours).
+
+    The state is one row for each hour ever used, so nothing has to expire and no row is too late.
+    """
     rows = (stream.select(opening_time().alias("opened"),
                           to_long("total_volume").alias("bytes"))
-                  .where(F.col("opened").isNotNull())
-                  .withWatermark("opened", lateness))
+                  .where(F.col("opened").isNotNull()))
     return rows.groupBy(F.window("opened", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"),
     ).select(F.col("w.start").alias("usage_hour"), "records", "total_bytes")
 
 
-def run_hourly_usage(stream: DataFrame, table: str, checkpoint: str,
-                     lateness: str = LATENESS) -> None:
+def run_hourly_usage(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Keep ``table`` (one row per opening hour) current from the stream, until the available
     input is processed."""
     spark = stream.sparkSession
@@ -87,7 +87,7 @@ def run_hourly_usage(stream: DataFrame, table: str, checkpoint: str,
         merge_into(batch, table, "usage_hour", "usage_day",
                    F.col("usage_hour").cast("date"))
 
-    _run(hourly_usage_updates(stream, lateness).writeStream.outputMode("update")
+    _run(hourly_usage_updates(stream).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).foreachBatch(upsert)
          .trigger(availableNow=True).start())
 
@@ -120,23 +120,31 @@ def run_fct_data_upsert(stream: DataFrame, table: str, checkpoint: str) -> None:
 
 # Exact-row dedup -----------------------------------------------------------------------------
 
-def deduplicated(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """First occurrence of each distinct row content (all columns; NULL equals NULL).
+def run_dedup(stream: DataFrame, sink_path: str, checkpoint: str) -> None:
+    """Append first-seen rows (all columns; NULL equals NULL) to Parquet files under ``sink_path``.
 
-    The state keeps the load time and the row's content fingerprint (32 bytes), not the row.
-    The load time is part of the content, so the watermark on it lets old state go.
+    Rows are compared by fingerprint within their batch and with what is stored for the same load
+    days, so no state has to expire and a copy is found however late it comes. Each batch owns its
+    folder and replaces it when it is replayed.
     """
-    keyed = stream.withColumn("_row", row_fingerprint(stream))
-    return (keyed.withWatermark("rec_created", lateness)
-                 .dropDuplicates(["rec_created", "_row"]).drop("_row"))
-
-
-def run_dedup(stream: DataFrame, sink_path: str, checkpoint: str,
-              lateness: str = LATENESS) -> None:
-    """Append first-seen rows to Parquet files under ``sink_path`` (exactly once per batch)."""
-    _run(deduplicated(stream, lateness).writeStream.format("parquet")
-         .option("path", sink_path).option("checkpointLocation", checkpoint)
-         .outputMode("append").trigger(availableNow=True).start())
+    spark = stream.sparkSession
+    stored_schema = T.StructType([*stream.schema.fields, T.StructField("_row", T.StringType()),
+                                  T.StructField("_batch", T.LongType()), T.StructField("_day", T.DateType())])
+    spark.createDataFrame([], stored_schema).write.mode("append").partitionBy("_batch", "_day").parquet(sink_path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_row", row_fingerprint(batch)).withColumn(
+            "_batch", F.lit(batch_id).cast("bigint")).withColumn("_day", F.col("rec_created").cast("date"))
+        days = [r[0] for r in rows.select("_day").distinct().collect()]
+        stored = batch.sparkSession.read.schema(stored_schema).parquet(sink_path).where(
+            (F.col("_batch") != batch_id)
+            & (F.col("_day").isin([d for d in days if d is not None]) | F.col("_day").isNull()))
+        (rows.dropDuplicates(["_row"]).join(stored.select("_row"), "_row", "left_anti")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("_batch", "_day").parquet(sink_path))
+
+    _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add)
+         .trigger(availableNow=True).start())
 
 
 # Subscriber sessions -------------------------------------------------------------------------
