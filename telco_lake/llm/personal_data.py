@@ -170,9 +170,12 @@ def read_spans(text: str, tags: np.ndarray, known: list[tuple[int, int, int]]
 
 def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> SpanTagger:
     """A tagger for the corpus, fitted on at most ``rows`` texts chosen by their hash."""
-    texts = docs.select(F.col(text).cast("string").alias("text")).where("text IS NOT NULL").select(
-        F.substring("text", 1, 20_000).alias("text"), F.xxhash64("text").alias("h")).orderBy(
-        "h", "text").limit(rows).select("text").collect()
+    own = docs.select(F.col(text).cast("string").alias("text")).where("text IS NOT NULL").withColumn(
+        "h", F.xxhash64("text"))
+    last = own.select("h").distinct().orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    # only the chosen texts travel, each once
+    texts = own.where(F.col("h") <= F.lit(last)).groupBy("h").agg(
+        F.first(F.substring("text", 1, 20_000)).alias("text")).orderBy("h").collect()
     return SpanTagger(len(KINDS) + 1).fit(*training_windows([r.text for r in texts]))
 
 
