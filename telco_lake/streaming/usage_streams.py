@@ -2,7 +2,7 @@
 
 Sources are file streams (a folder that receives Parquet files of bronze rows, or a single
 table file read as one batch). Every job keeps its progress in a checkpoint folder and writes a
-sink whose effect is the same when a micro-batch is replayed after a restart:
+sink that, but for the sessions' counts, is the same when a micro-batch is replayed after a restart:
 
 * hourly totals are absolute values per hour, merged into the sink by hour;
 * the usage fact is merged keeping the newer row per key;
@@ -225,8 +225,8 @@ def apply_session_batch(batch: DataFrame, table: str, gap_minutes: int = SESSION
 def run_subscriber_sessions(stream: DataFrame, table: str, checkpoint: str,
                             gap_minutes: int = SESSION_GAP_MINUTES) -> None:
     """Keep ``table`` holding the sessions of every line; each session row is final once no
-    later record falls within one gap of it. A replayed batch merges into the sessions it
-    already produced and changes nothing."""
+    later record falls within one gap of it. A batch that is replayed after it reached the table
+    adds its records and bytes a second time."""
     spark = stream.sparkSession
     _create_empty(spark, table, SESSION_SCHEMA, ["session_day"])
 
