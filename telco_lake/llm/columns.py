@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telco_lake.session import scratch_path
+
 # Words are runs of characters other than space, tab, newline, vertical tab, form feed, return.
 SPACE_CHARS = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -17,6 +19,13 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as compressed Parquet under the shared folder, and read from there."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once for the row, however often it is used."""
     return F.transform(F.array(value), body)[0]
