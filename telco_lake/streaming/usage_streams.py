@@ -2,13 +2,13 @@
 
 Sources are file streams (a folder that receives Parquet files of bronze rows, or a single
 table file read as one batch). Every job keeps its progress in a checkpoint folder and writes a
-sink that, but for the sessions' counts, is the same when a micro-batch is replayed after a restart:
+sink that is the same when a micro-batch is replayed after a restart:
 
 * hourly totals are absolute values per hour, merged into the sink by hour;
 * the usage fact is merged keeping the newer row per key;
 * exact-row dedup keeps each batch in folders of its own, which a replay replaces;
-* subscriber sessions replace the sessions they supersede (sessions merge when a late record
-  bridges a gap).
+* subscriber sessions keep each batch's openings in a folder of its own, which a replay replaces,
+  and derive the sessions of the lines in a batch from all their openings.
 
 No job uses a watermark: a row is never dropped for coming late, nor for others being early.
 """
@@ -154,63 +154,44 @@ SESSION_SCHEMA = ("msisdn string, session_start timestamp, session_end timestamp
                   "records bigint, total_bytes bigint, session_day date")
 
 
-def session_points(stream: DataFrame) -> DataFrame:
-    """Usage rows as one-instant intervals of a line, with their record count and bytes."""
-    return (stream.select("msisdn", opening_time().alias("opened"),
-                          to_long("total_volume").alias("bytes"))
-                  .where(F.col("opened").isNotNull() & F.col("msisdn").isNotNull())
-                  .select("msisdn", F.col("opened").alias("start"), F.col("opened").alias("last"),
-                          F.lit(1).cast("bigint").alias("records"),
-                          F.coalesce("bytes", F.lit(0)).cast("bigint").alias("total_bytes")))
-
-
-def apply_session_batch(batch: DataFrame, table: str, gap_minutes: int = SESSION_GAP_MINUTES
-                        ) -> None:
-    """Merge one micro-batch of usage rows into the stored sessions of ``table``.
-
-    For each line in the batch, the stored sessions within one gap of the line's batch time range
-    are taken out and sessionized again together with the batch's records (a late record can
-    bridge two stored sessions; re-sessionizing an untouched stored session returns it as it
-    was). The lookup joins stored sessions with one range row per line, so a heavy line never
-    pairs sessions with records. The table is partitioned by the day a session ends; a session
-    touching the batch ends at or after the batch's earliest opening, so only partitions from
-    that day on are searched, however long a session lasts.
+def session_points(rows: DataFrame) -> DataFrame:
+    """Records and bytes of each line and opening second, as intervals of one instant."""
+    return (rows.select("msisdn", opening_time().alias("start"), to_long("total_volume").alias("bytes"))
+                .where(F.col("start").isNotNull() & F.col("msisdn").isNotNull())
+                .groupBy("msisdn", "start").agg(
+                    F.count(F.lit(1)).alias("records"),
+                    F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("total_bytes"))
+                .withColumn("last", F.col("start")))
+
+
+def apply_session_batch(batch: DataFrame, batch_id: int, table: str, points_path: str,
+                        gap_minutes: int = SESSION_GAP_MINUTES) -> None:
+    """Bring the sessions of the lines in one micro-batch up to date in ``table``.
+
+    The batch's openings are stored under ``points_path`` by batch id. The sessions of its lines
+    are found anew from all their stored openings, so a late record may bridge two sessions, and
+    applying a batch again changes nothing. ``table`` is partitioned by the day a session ends;
+    only days on which these lines have or had sessions are rewritten.
     """
     spark = batch.sparkSession
+    own_path = f"{points_path}/batch={batch_id}"
+    session_points(batch).write.mode("overwrite").parquet(own_path)
+    own = spark.read.parquet(own_path)
+    lines = own.select("msisdn").distinct()
+    points = spark.read.schema(own.schema).parquet(points_path).join(lines, "msisdn", "left_semi")
     gap_s = gap_minutes * 60
-    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_s))
-    pts_path = scratch_path(spark, "session-points")
-    session_points(batch).write.parquet(pts_path)
-    points = spark.read.parquet(pts_path)
-    ranges = points.groupBy("msisdn").agg(F.min("start").alias("lo"), F.max("last").alias("hi"))
-    earliest = ranges.agg(F.min("lo")).first()[0]
-    if earliest is None:
-        return
-    stored = spark.table(table).where(F.col("session_day") >= F.lit(earliest).cast("date"))
-    near = (stored.join(ranges, "msisdn", "inner")
-                  .where((F.col("session_start") <= F.col("hi") + gap)
-                         & (F.col("session_end") >= F.col("lo")))
-                  .select("msisdn", "session_start", "session_end", "records", "total_bytes",
-                          "session_day"))
-    near_path = scratch_path(spark, "session-near")
-    near.write.parquet(near_path)
-    near = spark.read.parquet(near_path)
-    intervals = points.unionByName(near.select(
-        "msisdn", F.col("session_start").alias("start"),
-        (F.col("session_end") - gap).alias("last"), "records", "total_bytes"))
-    merged = merge_intervals(intervals, "msisdn", "start", "last", gap_s,
-                             ["records", "total_bytes"]).select(
-        "msisdn", "session_start", (F.col("session_last") + gap).alias("session_end"),
-        F.col("records").cast("bigint"), F.col("total_bytes").cast("bigint"),
-        (F.col("session_last") + gap).cast("date").alias("session_day"))
-    result_path = scratch_path(spark, "session-merged")
-    merged.write.parquet(result_path)
-    merged = spark.read.parquet(result_path)
-    affected = [r[0] for r in near.select("session_day")
-                .union(merged.select("session_day")).distinct().collect()]
-    kept = (spark.table(table).where(F.col("session_day").isin(affected))
-                 .join(near.select("msisdn", "session_start"), ["msisdn", "session_start"],
-                       "left_anti"))
+    ends = F.col("session_last") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_s))
+    merged_path = scratch_path(spark, "session-merged")
+    merge_intervals(points, "msisdn", "start", "last", gap_s, ["records", "total_bytes"]).select(
+        "msisdn", "session_start", ends.alias("session_end"), F.col("records").cast("bigint"),
+        F.col("total_bytes").cast("bigint"), ends.cast("date").alias("session_day"),
+    ).write.parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    superseded = spark.table(table).join(lines, "msisdn", "left_semi")
+    affected = [r[0] for r in superseded.select("session_day").union(
+        merged.select("session_day")).distinct().collect()]
+    kept = spark.table(table).where(F.col("session_day").isin(affected)).join(
+        lines, "msisdn", "left_anti")
     final_path = scratch_path(spark, "session-result")
     kept.unionByName(merged).write.parquet(final_path)
     result = spark.read.parquet(final_path)
@@ -225,13 +206,12 @@ def apply_session_batch(batch: DataFrame, table: str, gap_minutes: int = SESSION
 def run_subscriber_sessions(stream: DataFrame, table: str, checkpoint: str,
                             gap_minutes: int = SESSION_GAP_MINUTES) -> None:
     """Keep ``table`` holding the sessions of every line; each session row is final once no
-    later record falls within one gap of it. A batch that is replayed after it reached the table
-    adds its records and bytes a second time."""
+    later record falls within one gap of it. Openings are kept beside the stream's progress."""
     spark = stream.sparkSession
     _create_empty(spark, table, SESSION_SCHEMA, ["session_day"])
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        apply_session_batch(batch, table, gap_minutes)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_session_batch(batch, batch_id, table, f"{checkpoint}/openings", gap_minutes)
 
     _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
          .trigger(availableNow=True).start())

@@ -69,6 +69,17 @@ def test_sessions_stream_equals_batch(spark, sf001):
     _same(got, usage_plans.usage_sessions_by_line(usage))
 
 
+def test_replayed_session_batch_changes_nothing(spark, sf001):
+    table, root = "telco_test.sessions_replayed", tempfile.mkdtemp(prefix="replay-")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    usage = spark.read.parquet(f"{sf001}/usage_records.parquet")
+    streams.run_subscriber_sessions(
+        streams.usage_stream(spark, f"{sf001}/usage_records.parquet", usage.schema), table, root)
+    for _ in range(2):
+        streams.apply_session_batch(usage, 0, table, f"{root}/openings")
+        _same(spark.table(table).drop("session_day"), usage_plans.usage_sessions_by_line(usage))
+
+
 def test_hourly_stream_equals_batch(spark, sf001):
     table = "telco_test.hourly_stream"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
