@@ -10,7 +10,7 @@ from telco_lake.jobs.common import (
     FIRST_LOAD_BEFORE, FRESHNESS_NOW, RUN_DATE, table, table_name, utc_job,
 )
 from telco_lake.operators.quality import accepted_values, not_blank
-from telco_lake.plans import models, pipelines
+from telco_lake.plans import history, models, pipelines
 from telco_lake.sinks.tables import replace
 
 BILLING_INPUTS = ("cust_accounts", "contracts", "cust_contacts", "contract_services")
@@ -53,6 +53,42 @@ DIM_CUSTOMER_SQL = DIM_CUSTOMER_SQL_TEMPLATE.format(nulls="LAST")
 DIM_CUSTOMER_ANY_OPEN_SERVICE_SQL = DIM_CUSTOMER_SQL_TEMPLATE.format(nulls="FIRST")
 
 
+@utc_job
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the account versions of all extracts but the newest, add that one, return the table."""
+    accounts, name = table(spark, data_dir, "cust_accounts"), table_name(spark, "silver", "dim_customer_history")
+    newest = F.col("stg_record_load_date").eqNullSafe(
+        F.lit(accounts.agg(F.max("stg_record_load_date")).first()[0]))
+    replace(history.customer_history(accounts.where(~newest)), name)
+    replace(history.add_extract(spark.table(name), accounts.where(newest)), name)
+    return spark.table(name)
+
+
+DIM_CUSTOMER_HISTORY_SQL = """
+WITH states AS (
+  SELECT * FROM (
+    SELECT customer_id, custcode, cstype, customer_dealer, csdeactivated, tmcode,
+           stg_record_load_date AS valid_from,
+           row_number() OVER (
+             PARTITION BY customer_id, stg_record_load_date
+             ORDER BY csmoddate DESC NULLS LAST, custcode DESC NULLS LAST, cstype DESC NULLS LAST,
+                      customer_dealer DESC NULLS LAST, csdeactivated DESC NULLS LAST,
+                      tmcode DESC NULLS LAST) AS rn
+    FROM cust_accounts) WHERE rn = 1),
+compared AS (
+  SELECT *, row_number() OVER w AS extract_no,
+         lag(custcode) OVER w IS DISTINCT FROM custcode OR lag(cstype) OVER w IS DISTINCT FROM cstype
+         OR lag(customer_dealer) OVER w IS DISTINCT FROM customer_dealer
+         OR lag(csdeactivated) OVER w IS DISTINCT FROM csdeactivated
+         OR lag(tmcode) OVER w IS DISTINCT FROM tmcode AS changed
+  FROM states WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST))
+SELECT customer_id, custcode, cstype, customer_dealer, csdeactivated, tmcode, valid_from,
+       lead(valid_from) OVER v AS valid_to, lead(1) OVER v IS NULL AS is_current
+FROM compared WHERE extract_no = 1 OR changed
+WINDOW v AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+"""
+
+
 @utc_job
 def dim_customer_any_open_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension where any open service makes a contract Active."""

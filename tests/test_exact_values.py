@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from telco_lake.functions.parsing import to_number, typed_date_text
 from telco_lake.operators.fingerprint import row_fingerprint
+from telco_lake.plans import history
 from telco_lake.plans.usage import usage_sample_by_record_type
 from telco_lake.schemas import CONTRACT_EXTRACT_FEED
 from telco_lake.sinks.merge import merge_into
@@ -68,3 +69,22 @@ def test_old_files_and_far_future_openings_lose_nothing(spark, sf001, scratch_di
         stream = usage_streams.usage_stream(spark, f"{scratch_dir}/in/*", usage.schema)
         usage_streams.run_hourly_usage(stream, "exact_values.hourly", f"{scratch_dir}/checkpoint")
     assert spark.table("exact_values.hourly").agg(F.sum("records")).first()[0] == 3
+
+
+def test_customer_history_extract_by_extract(spark):
+    """A value that changes and returns gives three versions, also when extracts come one by one."""
+    schema = ("customer_id long, custcode string, cstype string, customer_dealer string, "
+              "csdeactivated string, tmcode long, csmoddate string, stg_record_load_date string")
+    row = lambda i, status, day, changed="m": (i, "1.1", status, None, None, 7, changed, day)
+    accounts = spark.createDataFrame([
+        row(1, "a", "d1"), row(1, "a", "d1"), row(1, "s", "d2", "n"), row(1, "a", "d2"), row(1, "a", "d3"),
+        row(1, "a", "d4"), row(2, None, "d1"), row(2, None, "d3"), row(3, "d", "d4")], schema)
+    want = {(1, "a", "d1", "d2", False), (1, "s", "d2", "d3", False), (1, "a", "d3", None, True),
+            (2, None, "d1", None, True), (3, "d", "d4", None, True)}
+    found = lambda df: sorted(map(tuple, df.select(
+        "customer_id", "cstype", "valid_from", "valid_to", "is_current").collect()), key=repr)
+    assert found(history.customer_history(accounts)) == sorted(want, key=repr)
+    stored = history.customer_history(accounts.limit(0))
+    for day in ("d1", "d2", "d3", "d3", "d4"):
+        stored = history.add_extract(stored, accounts.where(accounts.stg_record_load_date == day))
+    assert found(stored) == sorted(want, key=repr)
