@@ -10,7 +10,7 @@ from telco_lake.jobs.common import (
     FIRST_LOAD_BEFORE, FRESHNESS_NOW, RUN_DATE, table, table_name, utc_job,
 )
 from telco_lake.operators.quality import accepted_values, not_blank
-from telco_lake.plans import history, models, pipelines
+from telco_lake.plans import activity, history, models, pipelines
 from telco_lake.sinks.tables import replace
 
 BILLING_INPUTS = ("cust_accounts", "contracts", "cust_contacts", "contract_services")
@@ -89,6 +89,37 @@ WINDOW v AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
 """
 
 
+@utc_job
+def customer_activity_status_90d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active or Inactive for every customer, by usage in the 90 days before the run date."""
+    return activity.customer_activity_status(*(table(spark, data_dir, n) for n in (
+        "cust_accounts", "contracts", "contract_lines", "usage_records")), RUN_DATE)
+
+
+CUSTOMER_ACTIVITY_STATUS_90D_SQL = """
+WITH opened AS (
+  SELECT msisdn, CASE WHEN regexp_full_match(record_opening_time, '[0-9]{14}')
+                      THEN try_strptime(record_opening_time, '%Y%m%d%H%M%S') END AS opened
+  FROM usage_records),
+owner AS (
+  SELECT co_id, customer_id FROM (
+    SELECT co_id, customer_id, row_number() OVER (
+             PARTITION BY co_id
+             ORDER BY stg_record_load_date DESC NULLS LAST, customer_id DESC NULLS LAST) AS rn
+    FROM contracts) WHERE rn = 1),
+last AS (
+  SELECT customer_id, max(opened) AS last_usage
+  FROM opened u JOIN contract_lines l ON l.msisdn = u.msisdn AND l.assigned_from <= u.opened
+       AND (l.assigned_to IS NULL OR u.opened < l.assigned_to)
+  JOIN owner USING (co_id)
+  WHERE u.opened >= TIMESTAMP '2026-01-01' AND u.opened < TIMESTAMP '2026-04-01'
+  GROUP BY customer_id)
+SELECT a.customer_id, CASE WHEN last_usage IS NULL THEN 'Inactive' ELSE 'Active' END AS status,
+       last_usage
+FROM (SELECT DISTINCT customer_id FROM cust_accounts) a LEFT JOIN last ON last.customer_id = a.customer_id
+"""
+
+
 @utc_job
 def dim_customer_any_open_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension where any open service makes a contract Active."""

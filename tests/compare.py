@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = (
-    "cust_accounts", "cust_contacts", "contracts", "contract_services", "service_catalog",
+    "cust_accounts", "cust_contacts", "contracts", "contract_services", "contract_lines", "service_catalog",
     "service_packages", "rate_plans", "usage_records", "landing_lines",
 )
 
