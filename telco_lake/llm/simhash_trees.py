@@ -194,24 +194,34 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def _components(prints: DataFrame) -> DataFrame:
-    """fingerprint and component_id of (doc_id, fingerprint) rows."""
+    """fingerprint, component and component_id of (doc_id, fingerprint) rows.
+
+    ``component`` (a fingerprint) names the group also where ids are null or used again.
+    """
     distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     parts = connected_components(near_links(distinct.select("fingerprint")))
     joined = distinct.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"
                            ).withColumn("component", F.coalesce("component", "fingerprint"))
     joined = cut_lineage(joined)
     least = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    return joined.join(least, "component").select("fingerprint", "component_id")
+    return joined.join(least, "component").select("fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle: int = 3) -> DataFrame:
-    """One document of each group: that of the least doc_id, in the columns of ``docs``."""
-    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    prints = cut_lineage(fingerprints(own, "text", shingle).select("row.doc_id", "fingerprint"))
-    first = prints.join(_components(prints), "fingerprint").where(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select("component_id").distinct()
+    """One document of each group: that of the least doc_id, in the columns of ``docs``.
+
+    Null ids come last. Ids need not be unique: a document is known by its id and text together.
+    """
+    content = F.xxhash64(F.col(text).cast("string"))
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), content.alias("text_hash"))
+    prints = cut_lineage(fingerprints(own, "text", shingle).select(
+        "row.doc_id", "row.text_hash", "fingerprint"))
+    first = prints.join(_components(prints).select("fingerprint", "component"), "fingerprint").groupBy(
+        "component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
+                         ).select("first.doc_id", "first.text_hash")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-                       F.col(doc_id).alias("component_id"))
-    kept = rows.join(first, rows["component_id"].eqNullSafe(first["component_id"]), "left_semi")
-    return kept.dropDuplicates(["component_id"]).select(*restore_row(F.col("row"), docs.schema))
+                       F.col(doc_id).alias("doc_id"), content.alias("text_hash"))
+    kept = rows.join(first, rows["doc_id"].eqNullSafe(first["doc_id"])
+                     & (rows["text_hash"] == first["text_hash"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select(*restore_row(F.col("row"), docs.schema))
