@@ -109,12 +109,11 @@ class WordTokenizer:
     """A tokenizer whose words do not depend on their neighbours, with the words met so far.
 
     Holds for tokenizers that drop blanks and look at no text across them, so each run between two
-    blanks is encoded by itself. Strings of special tokens are ordinary text.
+    blanks is encoded by itself. The string of a special token becomes that token's id.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
