@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telco_lake.llm import (
-    byte_bpe, line_chunks, mixing, passage_dedup, personal_data, simhash_trees, text_quality,
-    token_files, url_rules, vector_search,
+    byte_bpe, line_chunks, mixing, passage_dedup, personal_data, simhash_trees,
+    text_quality, token_alignment, token_counts, token_files, url_rules, vector_search,
 )
-from telco_lake.llm.columns import read
+from telco_lake.llm.columns import read, stored
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
+TOKEN_LIMIT = 2048   # of a model's context
 
 # host, path, verdict; hosts include their subdomains
 URL_RULES = (
@@ -101,3 +104,21 @@ def find_contact_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paragraphs that occur more than once in the corpus, with the first of their kind."""
     return passage_dedup.repeated_passages(read(spark, data_dir, "documents")).drop("passage")
+
+
+def count_corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a model's context."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokenizer_file(WORD_TOKENIZER_FILE)).select(
+        "row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens lie upon each other in every document, with the links' frequency."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokens(
+        docs, tokenizer_file(BYTE_TOKENIZER_FILE), tokenizer_file(PIECE_TOKENIZER_FILE))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return token_alignment.score_links(stored(aligned.select(
+        F.col("row.doc_id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"),
+        "a", "b", "times", "block"), "alignments"))
