@@ -246,6 +246,24 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_WAREHOUSE_SQL = AGG_CUSTOMERS_STATUS_SQL
 
 
+@utc_job
+def publish_warehouse_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish staging views, models and the status aggregate in their layers; returns what was published."""
+    layers = {layer: table_name(spark, layer, "x").removesuffix(".x") for layer in ("bronze", "silver", "gold")}
+    sources = {name: f"parquet.`{data_dir.rstrip('/')}/{name}.parquet`" for name in BRONZE_TABLES}
+    return pipelines.publish_layers(spark, sources, layers, RUN_DATE)
+
+
+PUBLISH_WAREHOUSE_LAYERS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, 'stg_{name}' AS object_name, 'view' AS kind, count(*) AS rows FROM {name}"
+     for name in BRONZE_TABLES]
+    + [f"SELECT 'silver', 'dim_customer', 'table', count(*) FROM ({DIM_CUSTOMER_SQL})",
+       "SELECT 'silver', 'dim_date', 'table', DATE '2027-01-01' - DATE '2024-01-01'",
+       f"SELECT 'silver', 'fct_contract', 'table', count(*) FROM ({FCT_CONTRACT_SQL})",
+       f"SELECT 'silver', 'fct_data', 'table', count(*) FROM ({FCT_DATA_FULL_LOAD_SQL})",
+       f"SELECT 'gold', 'agg_customers_status', 'table', count(*) FROM ({AGG_CUSTOMERS_STATUS_SQL})"])
+
+
 @utc_job
 def model_unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the declared lists in the dimension's status and the contract fact's

@@ -18,7 +18,7 @@ from telco_lake.plans import models
 from telco_lake.plans.refine import PARTITION_COLUMNS, refine_usage
 from telco_lake.schemas import FeedContract, STAGED_COLUMNS, USAGE_BRONZE_FIELDS
 from telco_lake.sinks.merge import merge_into, read_high_water_mark
-from telco_lake.sinks.tables import append, overwrite_partitions, replace, table_exists
+from telco_lake.sinks.tables import append, materialize, overwrite_partitions, replace, table_exists
 from telco_lake.sources.feeds import GateResult, read_extract, read_feed, read_usage_files
 
 FCT_DATA_PARTITION = "load_day"
@@ -157,6 +157,26 @@ def build_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], tables: W
     return spark.table(tables.agg_customers_status)
 
 
+def publish_layers(spark: SparkSession, sources: dict[str, str], layers: dict[str, str],
+                   now: dt.date | None = None) -> DataFrame:
+    """Publish the whole warehouse by layer, with a full refresh of its tables.
+
+    ``sources`` gives the relation (as written after FROM) of each bronze table, ``layers`` the namespaces of
+    ``bronze``, ``silver`` and ``gold``. Bronze gets a staging view ``stg_<table>`` of every source, which shows its
+    rows as they are when read. Returns one row for each object: layer, object_name, kind and rows.
+    """
+    published = [("bronze", f"stg_{name}", "view") for name in sources]
+    views = {name: materialize(spark, f"SELECT * FROM {relation}", f"{layers['bronze']}.stg_{name}", "view")
+             for name, relation in sources.items()}
+    tables = {name: f"{layers['silver']}.{name}" for name in ("dim_customer", "dim_date", "fct_contract", "fct_data")}
+    tables["agg_customers_status"] = f"{layers['gold']}.agg_customers_status"
+    build_warehouse(spark, views, WarehouseTables(**tables), full_refresh=True, now=now)
+    published += [("gold" if name == "agg_customers_status" else "silver", name, "table") for name in tables]
+    return spark.createDataFrame(
+        [(layer, name, kind, spark.table(f"{layers[layer]}.{name}").count()) for layer, name, kind in published],
+        "layer string, object_name string, kind string, rows bigint")
+
+
 # The declared quality suite (17 checks).
 def declared_checks(minimum: int = 100_000) -> list[Check]:
     return [

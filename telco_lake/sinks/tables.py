@@ -94,16 +94,19 @@ def insert_rows(spark: SparkSession, table: str, rows: Iterable[dict]) -> None:
     append(spark.createDataFrame(records, schema), table)
 
 
-def materialize(df: DataFrame, name: str, kind: str = "table",
+def materialize(spark: SparkSession, query: str, name: str, kind: str = "table",
                 partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Publish a result as a ``view``, a ``table`` (full refresh) or leave it ``ephemeral``."""
-    spark = df.sparkSession
+    """Publish a SQL query under ``name`` as a ``view`` or a ``table`` (full refresh), or leave it ``ephemeral``.
+
+    A view stays in the catalog and runs its query anew whenever it is read.
+    """
     if kind == "ephemeral":
-        return df
+        return spark.sql(query)
     if kind == "view":
-        df.createOrReplaceTempView(name.replace(".", "__"))
-        return df
-    if kind == "table":
-        replace(df, name, partition_by)
-        return spark.table(name)
-    raise ValueError(f"unknown materialisation {kind!r}")
+        ensure_namespace(spark, name)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    elif kind == "table":
+        replace(spark.sql(query), name, partition_by)
+    else:
+        raise ValueError(f"unknown materialisation {kind!r}")
+    return spark.table(name)

@@ -249,13 +249,17 @@ def test_manifest_suffix_and_hidden_files(spark, scratch_dir):
 
 def test_materialize_kinds(spark):
     from telco_lake.sinks.tables import materialize
-    df = spark.createDataFrame([(1,)], "x int")
-    assert materialize(df, "telco_test.eph", "ephemeral") is df
-    materialize(df, "telco_test.as_view", "view")
-    assert spark.table("telco_test__as_view").count() == 1
-    assert materialize(df, "telco_test.as_table", "table").count() == 1
+    replace(spark.range(1), "telco_test.source")
+    query = "SELECT id AS x FROM telco_test.source"
+    ephemeral = materialize(spark, query, "telco_test.eph", "ephemeral")
+    view = materialize(spark, query, "telco_test.as_view", "view")
+    stored = materialize(spark, query, "telco_test.as_table")
+    assert [df.count() for df in (ephemeral, view, stored)] == [1, 1, 1]
+    spark.range(2).write.insertInto("telco_test.source")
+    assert spark.table("telco_test.as_view").count() == 3 and spark.table("telco_test.as_table").count() == 1
+    assert not spark.catalog.tableExists("telco_test.eph")
     with pytest.raises(ValueError):
-        materialize(df, "telco_test.bad", "index")
+        materialize(spark, query, "telco_test.bad", "index")
 
 
 def test_ingest_each_file_once_across_restarts(spark, scratch_dir):
