@@ -19,7 +19,9 @@ from telco_lake.plans.refine import PARTITION_COLUMNS, refine_usage
 from telco_lake.schemas import FeedContract, STAGED_COLUMNS, USAGE_BRONZE_FIELDS
 from telco_lake.sinks.merge import merge_into, read_high_water_mark
 from telco_lake.sinks.tables import append, materialize, overwrite_partitions, replace, table_exists
-from telco_lake.sources.feeds import GateResult, read_extract, read_feed, read_usage_files
+from telco_lake.sources.feeds import (
+    GateResult, gate_rows, read_extract, read_feed, read_header_skipped_lines, read_usage_files,
+)
 
 FCT_DATA_PARTITION = "load_day"
 
@@ -61,6 +63,19 @@ def load_snapshot(spark: SparkSession, contract: FeedContract, path: str, table:
                       seen.get["rows"])
 
 
+def load_snapshot_rows(spark: SparkSession, contract: FeedContract, path: str, table: str, quarantine: str,
+                       now: dt.datetime | None = None) -> DataFrame:
+    """Rebuild a billing table from the good lines of every extract file under ``path``; returns its rows.
+
+    The bad lines replace the table ``quarantine`` with their file and text, so a file isn't lost for one bad line.
+    Both tables come from one listing of the files.
+    """
+    gate = gate_rows(read_header_skipped_lines(spark, path, contract.header), contract)
+    replace(stamp(gate.rejects, now).drop("rec_updated"), quarantine)
+    replace(stamp(gate.rows, now).drop("rec_updated"), table)
+    return spark.table(table)
+
+
 def load_usage(spark: SparkSession, path: str, table: str, mode: str = "append",
                now: dt.datetime | None = None, glob: str | None = "*.{cdr,cdr.gz}",
                contract: FeedContract | None = None) -> LoadResult:

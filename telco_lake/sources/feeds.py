@@ -13,8 +13,11 @@ no file is ever gathered into one task.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,10 +25,8 @@ from pyspark.sql import types as T
 from telco_lake.functions.parsing import integer_text, decimal_text, typed_date_text
 from telco_lake.operators.joins import lookup_join
 from telco_lake.schemas import FeedContract, USAGE_FEED
+from telco_lake.session import cut_lineage
 
-# Separator used to read each physical line of a delimited file as one field; the control
-# character never occurs in the feeds.
-WHOLE_LINE_SEPARATOR = "\u0001"
 EVENT_DATE_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -78,6 +79,7 @@ def width_gate_usage(lines: DataFrame, contract: FeedContract = USAGE_FEED) -> G
         F.min("_width").cast("int").alias("min_fields"),
         F.max("_width").cast("int").alias("max_fields"),
     ).where(F.col("bad_lines") > 0))
+    rejects = cut_lineage(rejects)  # read twice: for its size and for the join
     accepted = lookup_join(measured, rejects.select("file_path"), "file_path", "left_anti")
     text = [F.nullif(F.get(F.col("_fields"), i), F.lit("")).alias(name)
             for i, name in enumerate(contract.fields[:-1])]
@@ -98,21 +100,53 @@ def read_usage_files(spark: SparkSession, path: str, glob: str | None = "*.{cdr,
 
 def read_header_skipped_lines(spark: SparkSession, path: str, header: bool = True,
                               glob: str | None = None) -> DataFrame:
-    """Every physical line of the files under ``path`` as ``file_path``, ``line``, with the
+    """Every physical line of the files under ``path`` as ``file_path``, ``line``, blank ones too, with the
     first line of each file dropped when ``header`` (by position, whatever it says)."""
-    reader = (spark.read.option("recursiveFileLookup", "true")
-                   .option("header", str(header).lower())
-                   .option("sep", WHOLE_LINE_SEPARATOR)
-                   .option("quote", "")
-                   .option("escape", "")
-                   .option("ignoreLeadingWhiteSpace", "false")
-                   .option("ignoreTrailingWhiteSpace", "false")
-                   .option("nullValue", "\u0002")
-                   .option("emptyValue", ""))
+    if not header:
+        return read_lines(spark, path, glob)
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.schema(T.StructType([T.StructField("line", T.StringType())])).csv(path)
-    return raw.select(F.col("_metadata.file_path").alias("file_path"), "line")
+    lines = reader.text(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"),
+                                     F.col("_metadata.file_block_start").alias("block_start"))
+    return lines.mapInArrow(_skip_first_lines, "file_path string, line string")
+
+
+def _skip_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of each block that begins a file; a task reads a block's lines in order."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        path, begins = batch.column("file_path"), pc.equal(batch.column("block_start"), 0)
+        before = pa.concat_arrays([pa.array([last], path.type), path.slice(0, len(path) - 1)])
+        first = pc.and_(begins, pc.fill_null(pc.not_equal(path, before), True))
+        last = path[-1].as_py()
+        yield batch.select(["file_path", "line"]).filter(pc.invert(first))
+
+
+def split_quoted(line: Column, separator: str = ",") -> Column:
+    """The fields of a line as written, or null where a quote is left open or followed by other text.
+
+    A field in double quotes may hold separators, and two quotes for one. A blank line has one field.
+    """
+    sep = re.escape(separator)
+    field = f'"(?:[^"]++|"")*+"(?={sep}|$)|[^"{sep}][^{sep}]*+|(?={sep}|$)'
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(f"{sep}({field})"), F.lit(1))
+    return F.when(F.array_join(fields, separator) == line, fields)
+
+
+def gate_rows(lines: DataFrame, contract: FeedContract) -> GateResult:
+    """Accept single lines of a quoted feed: those of exactly the contract's width, all fields as text.
+
+    ``lines`` has ``file_path`` and ``line``. Fields lose their outer quotes; empty ones are NULL. The rejects are the
+    other lines with their ``file_path``: other widths, blank lines and open quotes.
+    """
+    split = lines.withColumn("_fields", split_quoted(F.col("line"), contract.separator))
+    good = F.coalesce(F.size("_fields") == contract.width, F.lit(False))
+    bare = lambda v: F.when(v.startswith('"'), F.replace(v.substr(F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))).otherwise(v)
+    values = [F.nullif(bare(F.get("_fields", F.lit(i))), F.lit("")).alias(name) for i, name in enumerate(contract.fields)]
+    return GateResult(split.where(good).select(*values, "file_path"), split.where(~good).select("file_path", "line"))
 
 
 def split_by_contract(lines: DataFrame, contract: FeedContract) -> GateResult:
@@ -133,11 +167,12 @@ def split_by_contract(lines: DataFrame, contract: FeedContract) -> GateResult:
         "escape": '"',  # a doubled quote in a quoted field is one quote
     }
     parsed = lines.select("file_path", F.from_csv(F.col("line"), schema.simpleString(), options)
-                          .alias("_r"))
-    bad = F.col("_r._corrupt").isNotNull()
+                          .alias("_r"), (F.trim("line") == "").alias("_blank"))
+    bad = F.col("_r._corrupt").isNotNull() | F.col("_blank")
     rejects = (parsed.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(bad).alias("bad_lines"))
         .where(F.col("bad_lines") > 0))
+    rejects = cut_lineage(rejects)
     accepted = lookup_join(parsed, rejects.select("file_path"), "file_path", "left_anti")
     values = []
     for name in contract.fields:

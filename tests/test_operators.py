@@ -161,6 +161,33 @@ def test_extract_header_by_position_quotes_and_typed_fields(spark, scratch_dir):
     assert [os.path.basename(r["file_path"]) for r in gate.rejects.collect()] == ["e2.csv"]
 
 
+# Lines made up for the test: fields, or None where the line is bad.
+LINES = [("1,a", ["1", "a"]), ('"1,5","say ""hi"""', ["1,5", 'say "hi"']), (",", [None, None]), ('"",b', [None, "b"]),
+         ('a"b,c', ['a"b', "c"]), (" ,x ", [" ", "x "]), ("", None), ("   ", None), ("1", None), ("1,2,3", None), ('"open,1', None),
+         ('"a"b,c', None), ('1,"', None), ("x" * 30_000 + ',"' + '""' * 3_000 + '"', ["x" * 30_000, '"' * 3_000])]
+
+
+def test_good_lines_load_and_bad_ones_are_set_aside(spark, scratch_dir):
+    from telco_lake.plans.pipelines import load_snapshot_rows
+    feed = FeedContract("pairs", ("k", "v"))
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(["only one header field", *[line for line, _ in LINES]]) + "\n")
+    open(os.path.join(scratch_dir, "empty.csv"), "w").close()
+    rows = load_snapshot_rows(spark, feed, scratch_dir, "telco_test.pairs", "telco_test.bad_pairs")
+    want = [fields for _, fields in LINES if fields] * 2
+    assert sorted(([r.k, r.v] for r in rows.collect()), key=str) == sorted(want, key=str)
+    bad = [r.line for r in spark.table("telco_test.bad_pairs").collect()]
+    assert sorted(bad) == sorted([line for line, fields in LINES if not fields] * 2)
+    # Gated by file, a single blank line rejects the whole file.
+    with open(os.path.join(scratch_dir, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("k,v\n1,2\n\n3,4\n")
+    with open(os.path.join(scratch_dir, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("k,v\n5,6\n")
+    gate = read_extract(spark, scratch_dir, feed)
+    assert [(r.k, r.v) for r in gate.rows.collect()] == [("5", "6")] and gate.rejects.count() == 1
+
+
 def test_hierarchy_chains_cycles_and_unknown_parents(spark):
     rows = [(1, None), (2, 1), (3, 2), (4, 3), (5, 99), (6, 7), (7, 6), (8, 6)]
     rows += [(100 + i, 100 + i - 1 if i else None) for i in range(40)]
