@@ -15,6 +15,7 @@ from telco_lake.functions.parsing import to_long
 from telco_lake.operators.projection import since_last_load, stage, stamp
 from telco_lake.operators.quality import Check, check_report, load_counts
 from telco_lake.plans import models
+from telco_lake.plans.landing import RUN_COLUMN, load_new_files
 from telco_lake.plans.refine import PARTITION_COLUMNS, refine_usage
 from telco_lake.schemas import FeedContract, STAGED_COLUMNS, USAGE_BRONZE_FIELDS
 from telco_lake.sinks.merge import merge_into, read_high_water_mark
@@ -172,6 +173,36 @@ def build_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], tables: W
     return spark.table(tables.agg_customers_status)
 
 
+@dataclass
+class NightlyTables:
+    bronze_usage: str
+    ledger: str
+    fct_data: str
+    dim_customer: str
+    fct_contract: str
+    agg_customers_status: str
+
+
+def nightly_refresh(spark: SparkSession, landing_root: str, bronze: dict[str, DataFrame], tables: NightlyTables,
+                    started: dt.datetime) -> DataFrame:
+    """The scheduled run: load the usage files landed before ``started``, merge them into the usage fact, and
+    rebuild the customers, the contracts and, last, the status aggregate for that date.
+
+    Returns one row for each table: run_date, table_name and rows. Repeating a run, or running again without
+    new files, changes no number.
+    """
+    load_new_files(spark, landing_root, tables.bronze_usage, tables.ledger, started, before=started)
+    refresh_fct_data(spark, spark.table(tables.bronze_usage).drop(RUN_COLUMN), tables.fct_data)
+    stg = stage_bronze(bronze)
+    replace(models.dim_customer(stg["cust_accounts"], stg["contracts"], stg["cust_contacts"], stg["contract_services"],
+                                started.date()), tables.dim_customer)
+    replace(models.fct_contract(stg["contracts"], stg["contract_services"]), tables.fct_contract)
+    replace(models.agg_customers_status(spark.table(tables.dim_customer)), tables.agg_customers_status)
+    names = ("bronze_usage", "fct_data", "dim_customer", "fct_contract", "agg_customers_status")
+    return spark.createDataFrame([(started.date(), name, spark.table(getattr(tables, name)).count()) for name in names],
+                                 "run_date date, table_name string, rows bigint")
+
+
 def publish_layers(spark: SparkSession, sources: dict[str, str], layers: dict[str, str],
                    now: dt.date | None = None) -> DataFrame:
     """Publish the whole warehouse by layer, with a full refresh of its tables.
