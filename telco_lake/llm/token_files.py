@@ -2,9 +2,9 @@
 
 Documents are tokenized in the order of their ids and written in shards. The ids of a shard form a
 wavelet matrix: one plane of bits for each bit of an id, from the highest, where every plane keeps
-the order of the one before but with the zeros moved to the front. With the running counts of set
-bits this gives the id at any place, the number of times an id occurs in any range and the place of
-each occurrence, all from the same planes. Planes are compressed one by one.
+the order of the one before but with the zeros moved to the front. With a count of set bits for each
+block of 512 this gives the id at any place, the number of times an id occurs in any range and the place
+of each occurrence, all from the packed planes. Planes are compressed one by one.
 
 A shard is one row of a Parquet file, so Spark's own committed writer and readers carry it to any
 store; ``Shard`` works on its bytes anywhere.
@@ -22,72 +22,122 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
+from telco_lake.llm.word_merges import WordMerger
 from telco_lake.session import scratch_path
 
 SHARD_TOKENS = 500_000   # a shard ends with the document that reaches so many ids
-KEPT_WORDS = 700_000       # words whose ids a task remembers before it starts afresh
+KEPT_CHARS = 5_000_000   # characters of words whose ids a worker remembers before it starts afresh
 HEADER = struct.Struct("<4sIQ")   # mark, number of planes, number of ids
-WORDS_AT_ONCE = 5_000      # given to the tokenizer in one call
+BLOCK = 512              # bits for each stored count
+SELECTED_AT_ONCE = 4_096
 TEXTS_AT_ONCE = 200
-MARK = b"WVM1"
+MARK = b"WVM2"
+
+
+class Plane:
+    """Bits in 64-bit words, with the number of set bits before each block of eight words."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        self.words, self.counts = words, counts
+
+    @classmethod
+    def pack(cls, bits: np.ndarray) -> Plane:
+        padded = np.zeros(-(-(len(bits) + 1) // BLOCK) * BLOCK, np.uint8)
+        padded[:len(bits)] = bits
+        words = np.packbits(padded, bitorder="little").view("<u8")
+        blocks = np.bitwise_count(words).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.uint32)
+        return cls(words, np.concatenate([[0], np.cumsum(blocks, dtype=np.uint32)]).astype(np.uint32))
+
+    def bits(self, n: int) -> np.ndarray:
+        return np.unpackbits(self.words.view(np.uint8), count=n, bitorder="little")
+
+    def get(self, at: np.ndarray) -> np.ndarray:
+        return (self.words[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64)
+
+    def rank(self, at: np.ndarray) -> np.ndarray:
+        """The number of set bits before each place."""
+        block, total = at // BLOCK, self.counts[at // BLOCK].astype(np.int64)
+        for k in range(BLOCK // 64):
+            left = np.clip(at - block * BLOCK - 64 * k, 0, 64).astype(np.uint64)
+            low = np.where(left == 64, ~np.uint64(0), (np.uint64(1) << (left & np.uint64(63))) - np.uint64(1))
+            total += np.bitwise_count(self.words[block * (BLOCK // 64) + k] & low)
+        return total
+
+    def select(self, k: np.ndarray, bit: int) -> np.ndarray:
+        """The place of the ``k``-th (from 0) set or clear bit."""
+        before = self.counts if bit else np.arange(len(self.counts)) * BLOCK - self.counts.astype(np.int64)
+        found = np.zeros(len(k), np.int64)
+        for i in range(0, len(k), SELECTED_AT_ONCE):
+            some = k[i:i + SELECTED_AT_ONCE]
+            block = np.searchsorted(before, some, side="right") - 1
+            words = self.words.reshape(-1, BLOCK // 64)[block]
+            bits = np.unpackbits(words.view(np.uint8), axis=1, bitorder="little") == bit
+            inside = np.cumsum(bits, axis=1) > (some - before[block])[:, None]
+            found[i:i + len(some)] = block * BLOCK + inside.argmax(axis=1)
+        return found
 
 
 class Shard:
-    """A sequence of ids as a wavelet matrix."""
+    """A sequence of ids as a wavelet matrix. Only ``ids`` unpacks whole planes."""
 
-    def __init__(self, planes: list[np.ndarray], n: int):
-        self.planes, self.n = planes, n  # each plane: its n bits as 0 and 1
-        self.ones = [np.concatenate([np.zeros(1, np.int32), np.cumsum(p, dtype=np.int32)]) for p in planes]
-        self.zeros = [n - int(o[-1]) for o in self.ones]
+    def __init__(self, planes: list[Plane], n: int):
+        self.planes, self.n = planes, n
+        self.zeros = [n - int(p.counts[-1]) for p in planes]
 
     @classmethod
     def build(cls, ids: np.ndarray) -> Shard:
         planes, order = [], ids.astype(np.uint32)
         for bit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
             plane = (order >> np.uint32(bit) & np.uint32(1)).astype(np.uint8)
-            planes.append(plane)
+            planes.append(Plane.pack(plane))
             order = np.concatenate([order[plane == 0], order[plane == 1]])
         return cls(planes, len(ids))
 
     def to_bytes(self) -> bytes:
         pack = zstandard.ZstdCompressor(level=1)
-        parts = [pack.compress(np.packbits(p).tobytes()) for p in self.planes]
+        parts = [pack.compress(x.astype(x.dtype.newbyteorder("<")).tobytes()) for p in self.planes for x in (p.words, p.counts)]
         sizes = struct.pack(f"<{len(parts)}Q", *map(len, parts))
-        return HEADER.pack(MARK, len(parts), self.n) + sizes + b"".join(parts)
+        return HEADER.pack(MARK, len(self.planes), self.n) + sizes + b"".join(parts)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> Shard:
         mark, levels, n = HEADER.unpack_from(data)
         if mark != MARK:
             raise ValueError("not a token shard")
-        at, unpack, planes = HEADER.size + 8 * levels, zstandard.ZstdDecompressor(), []
-        for size in struct.unpack_from(f"<{levels}Q", data, HEADER.size):
-            bits = np.frombuffer(unpack.decompress(data[at:at + size]), np.uint8)
-            planes.append(np.unpackbits(bits, count=n))
+        at, unpack, parts = HEADER.size + 16 * levels, zstandard.ZstdDecompressor(), []
+        for size in struct.unpack_from(f"<{2 * levels}Q", data, HEADER.size):
+            parts.append(unpack.decompress(data[at:at + size]))
             at += size
-        return cls(planes, n)
+        return cls([Plane(np.frombuffer(w, "<u8"), np.frombuffer(c, "<u4")) for w, c in zip(parts[::2], parts[1::2])], n)
+
+    def ids(self) -> np.ndarray:
+        """All ids in order, put back plane by plane from the lowest."""
+        ids = np.zeros(self.n, np.uint32)
+        for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
+            bits, above = plane.bits(self.n).astype(bool), np.empty(self.n, np.uint32)
+            above[~bits], above[bits] = ids[:zeros], ids[zeros:] | np.uint32(1 << level)
+            ids = above
+        return ids
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The ids at the given places."""
         ids, at = np.zeros(len(places), np.uint32), np.asarray(places, np.int64)
-        for plane, ones, zeros in zip(self.planes, self.ones, self.zeros):
-            bit = plane[at]
-            ids = ids << np.uint32(1) | bit
-            at = np.where(bit == 1, zeros + ones[at], at - ones[at])
+        for plane, zeros in zip(self.planes, self.zeros):
+            bit, ones = plane.get(at), plane.rank(at)
+            ids = ids << np.uint32(1) | bit.astype(np.uint32)
+            at = np.where(bit == 1, zeros + ones, at - ones)
         return ids
 
     def _range(self, token: int, start: int, stop: int) -> tuple[int, int]:
         """Where the occurrences of ``token`` among ``[start, stop)`` stand below the last plane."""
         if token >> len(self.planes):
             return 0, 0
-        for level, (ones, zeros) in enumerate(zip(self.ones, self.zeros)):
-            if token >> len(self.planes) - 1 - level & 1:
-                start, stop = zeros + int(ones[start]), zeros + int(ones[stop])
-            else:
-                start, stop = start - int(ones[start]), stop - int(ones[stop])
-        return start, stop
+        ends = np.array([start, stop], np.int64)
+        for level, (plane, zeros) in enumerate(zip(self.planes, self.zeros)):
+            ones = plane.rank(ends)
+            ends = zeros + ones if token >> len(self.planes) - 1 - level & 1 else ends - ones
+        return int(ends[0]), int(ends[1])
 
     def count(self, token: int, start: int = 0, stop: int | None = None) -> int:
         """How often an id occurs in a range."""
@@ -97,40 +147,44 @@ class Shard:
     def find(self, token: int, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The places in a range where an id occurs, ascending."""
         at = np.arange(*self._range(token, start, self.n if stop is None else stop))
-        for plane, ones, zeros in zip(reversed(self.planes), reversed(self.ones), reversed(self.zeros)):
-            set_bits = at >= zeros  # go up again: the k-th one, or the k-th zero, of the plane
-            clear = np.arange(1, self.n + 1) - ones[1:]
-            at = np.where(set_bits, np.searchsorted(ones[1:], at - zeros + 1),
-                          np.searchsorted(clear, at + 1))
+        for level, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
+            bit = token >> level & 1   # go up again: the k-th set or clear bit of the plane
+            at = plane.select(at - zeros if bit else at, bit)
         return at
 
 
 class WordTokenizer:
-    """A tokenizer whose words do not depend on their neighbours, with the words met so far.
+    """A tokenizer whose words do not depend on their neighbours, with the runs between blanks met so far.
 
-    Holds for tokenizers that drop blanks and look at no text across them, so each run between two
-    blanks is encoded by itself. The string of a special token becomes that token's id.
+    The string of a special token becomes that token's id.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.merger = WordMerger(definition)
         self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def _learn(self, runs: list[str]) -> None:
+        split, others = self.merger.split(runs)
+        words = list({w for found in split.values() for w in found})
+        ids, stops = self.merger.merge(words)
+        data, ends = ids.tobytes(), (stops * ids.itemsize).tolist()
+        encoded = {w: data[a:b] for w, a, b in zip(words, [0, *ends], ends)}
+        self.known.update((run, b"".join([encoded[w] for w in found])) for run, found in split.items())
+        self.known.update((run, np.array(found, np.uint32).tobytes()) for run, found in zip(others, self.merger.encode(others)))
+        self.size += sum(map(len, runs))
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """The ids of each text, followed by ``end``."""
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
+        if self.size > KEPT_CHARS:
+            self.known, self.size = {}, 0
+        runs = [text.replace("\n", " ").split(" ") for text in texts]
         new: set[str] = set()
-        for text in texts:
-            new.update(set(text.split(" ")).difference(self.known))
-        words = list(new)
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            some = words[i:i + WORDS_AT_ONCE]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        for some in runs:
+            new.update(set(some).difference(self.known))
+        self._learn(list(new))
         last = np.uint32(end).tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, text.split(" ")), last]), np.uint32)
-                for text in texts]
+        return [np.frombuffer(b"".join([*map(self.known.__getitem__, some), last]), np.uint32) for some in runs]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}  # of this worker process, which serves several tasks
@@ -204,7 +258,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 shard = Shard.from_bytes(batch.column("ids")[i].as_py())
-                ids = shard.access(np.arange(shard.n)).astype("<u4")
+                ids = shard.ids().astype("<u4")
                 lengths = np.array(batch.column("lengths")[i].as_py(), np.int64)
                 ends = np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays([
