@@ -67,6 +67,11 @@ def line_passages(text: Column) -> Column:
                 F.xxhash64(F.slice(hashes, c["first_line"] + 1, c["n_lines"])).alias("chunk_hash")))))
 
 
+def _document() -> Column:
+    """One value for each document, null ids included; together with its text's hash it names the document."""
+    return F.xxhash64("doc_id", "text_hash").alias("document")
+
+
 def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Passages of several lines that repeat an earlier one byte for byte.
 
@@ -84,11 +89,10 @@ def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     first = passages.groupBy("chunk_hash").agg(
         F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     # their lines are read once more from the documents, each split once
-    spots = passages.join(first, "chunk_hash").groupBy(
-        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(
+    spots = passages.join(first, "chunk_hash").groupBy(_document(), "text_hash").agg(
         F.collect_set(F.struct("first_line", "n_lines", "chunk_hash", "first")).alias("spots"))
-    again = stored(own.dropDuplicates(["doc_id", "text_hash"]).join(
-        spots, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select(
+    again = stored(own.select("*", _document()).join(spots, ["document", "text_hash"]).dropDuplicates(
+        ["document", "text_hash"]).select(
         "doc_id", "text_hash", F.explode(let(F.split("text", "\n"), lambda lines: F.transform(
             "spots", lambda c: F.struct(c.alias("at"), F.array_join(F.slice(
                 lines, c["first_line"] + 1, c["n_lines"]), "\n").alias("chunk"))))).alias("c")).select(
@@ -109,20 +113,18 @@ def remove_repeated_chunks(docs: DataFrame, doc_id: str = "doc_id",
     """Every row as struct ``row``, with its text after removal (``clean_text``) and the removed
     chunks (``removed``: first_line, n_lines, n_words, first_doc_id, first_at; null when none)."""
     removed = repeated_chunks(docs, doc_id, text).dropDuplicates(
-        ["doc_id", "text_hash", "first_line", "n_lines"]).groupBy("doc_id", "text_hash").agg(F.array_sort(
+        ["doc_id", "text_hash", "first_line", "n_lines"]).groupBy(_document(), "text_hash").agg(F.array_sort(
             F.collect_list(F.struct("first_line", "n_lines", "n_words", "first_doc_id", "first_at"))
             ).alias("removed"))
-    rows = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(doc_id).alias("doc_id"),
-        F.col(text).cast("string").alias("text"), F.xxhash64(F.col(text).cast("string")).alias("text_hash"))
-    gone = F.array_distinct(F.flatten(F.transform("removed", lambda c: F.sequence(
-        c["first_line"], c["first_line"] + c["n_lines"] - 1))))
-    left = let(gone, lambda g: F.array_join(F.filter(
-        F.split("text", "\n"), lambda _, i: ~F.array_contains(g, i)), "\n"))
-    return rows.join(removed, (rows["doc_id"].eqNullSafe(removed["doc_id"]))
-                     & (rows["text_hash"] == removed["text_hash"]), "left").select(
-        "row", F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("clean_text"),
-        "removed")
+    whole = F.col("row").getField(text).cast("string")
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[doc_id].alias("doc_id"),
+                       F.xxhash64(docs[text].cast("string")).alias("text_hash")).select("row", "text_hash", _document())
+    gone = F.flatten(F.transform("removed", lambda c: F.sequence(
+        c["first_line"], c["first_line"] + c["n_lines"] - 1)))
+    left = let(F.split(whole, "\n"), lambda lines: F.array_join(F.transform(F.array_except(
+        F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n"))
+    return rows.join(removed, ["document", "text_hash"], "left").select(
+        "row", F.when(F.col("removed").isNull(), whole).otherwise(left).alias("clean_text"), "removed")
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
