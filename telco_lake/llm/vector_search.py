@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from telco_lake.session import cut_lineage
 
+ROUNDING = 1e-12   # more than a matrix product of double precision errs by, for vectors of length one
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -131,15 +133,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, vec_
         blocks, "bucket").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
     def score(held: pa.Table, asking: pa.Table) -> pa.Table:
-        """The k + 1 best of a block for each query that visits it."""
+        """The k + 1 best of a block for each query that visits it, ties to the smaller key.
+
+        A matrix product finds all that may be among them despite its rounding; only these are scored
+        component by component, as the final scores are.
+        """
         found = {"query": [], "key": [], "score": []}
         if held.num_rows and asking.num_rows:
             keys, query = held["key"].to_numpy(), asking["query"].to_numpy()
-            x = _matrix(held["vec"])
-            scores = _matrix(asking["vec"]) @ x.T
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
-            found = {"query": np.repeat(query, best.shape[1]), "key": keys[best].ravel(),
-                     "score": np.take_along_axis(scores, best, axis=1).ravel()}
+            x, q = _matrix(held["vec"]), _matrix(asking["vec"])
+            rough = q @ x.T
+            last = max(0, len(keys) - k - 1)
+            slack = ROUNDING * np.linalg.norm(q, axis=1) * np.linalg.norm(x, axis=1).max()
+            row, col = np.nonzero(rough >= (np.partition(rough, last, axis=1)[:, last] - slack)[:, None])
+            exact = np.zeros(len(row))
+            for d in range(x.shape[1]):
+                exact += q[row, d] * x[col, d]
+            order = np.lexsort((keys[col], -exact, row))
+            row, col, exact = row[order], col[order], exact[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) <= k
+            found = {"query": query[row[best]], "key": keys[col[best]], "score": exact[best]}
         return pa.table({"query": pa.array(found["query"], pa.int64()),
                          "key": pa.array(found["key"], pa.int64()),
                          "score": pa.array(found["score"], pa.float64())})
