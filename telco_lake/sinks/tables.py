@@ -1,8 +1,8 @@
 """Table writers.
 
 Tables are Parquet tables in the session catalog (``namespace.table``). Every writer creates the
-namespace when missing. ``replace`` stages the new rows in a table of their own before the old
-table is dropped, so a failed read or write leaves the old table in place.
+namespace when missing. ``replace`` writes the new rows to a folder of their own and then points the
+table at it by one change in the catalog, so a stop at any point leaves the old or the new rows.
 """
 
 from __future__ import annotations
@@ -60,14 +60,52 @@ def append(df: DataFrame, table: str, partition_by: Sequence[str] | None = None,
         _writer(df, partition_by, bucket_by).mode("append").saveAsTable(table)
 
 
+def _same_layout(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether both are unpartitioned Parquet tables with equal columns and no buckets."""
+    def layout(table: str):
+        details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        plain = (details.get("Type") == "MANAGED" and details.get("Provider", "").lower() == "parquet"
+                 and "# Partition Information" not in details and "Num Buckets" not in details)
+        return [(f.name, f.dataType) for f in spark.table(table).schema] if plain else None
+    found = layout(one)
+    return found is not None and found == layout(other)
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[-1].data_type
+
+
+def _switch(spark: SparkSession, table: str, staging: str) -> None:
+    """Point ``table`` at the folder of ``staging`` and drop the old rows under the staging name.
+
+    The staging table first gives up its folder, so whatever is left of it after a stop never
+    shares a folder with the table, and dropping it removes no live rows.
+    """
+    old, new = _location(spark, table), _location(spark, staging)
+    spark.sql(f"ALTER TABLE {staging} SET LOCATION '{new}__left'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new}'")
+    spark.catalog.refreshTable(table)
+    spark.sql(f"ALTER TABLE {staging} SET LOCATION '{old}'")
+    spark.sql(f"DROP TABLE {staging}")
+
+
 def replace(df: DataFrame, table: str, partition_by: Sequence[str] | None = None,
             bucket_by: tuple[int, str] | None = None) -> None:
-    """Drop, recreate and fill ``table``; the new rows are fully written before the old table
-    is dropped, and ``df`` may read the table it replaces."""
+    """Fill ``table`` anew; ``df`` may read the table it replaces.
+
+    The new rows are fully written first. A table without partitions whose columns stay the same
+    then switches to them in one step. Partitions have locations of their own, and other columns
+    need another table entry: there the old table is dropped and the new one takes its name, and a
+    stop between the two leaves the new rows under their staging name.
+    """
     spark = df.sparkSession
     ensure_namespace(spark, table)
     staging = f"{table}__staging_{uuid.uuid4().hex[:12]}"
     _writer(df, partition_by, bucket_by).mode("overwrite").saveAsTable(staging)
+    if table_exists(spark, table) and _same_layout(spark, table, staging):
+        _switch(spark, table, staging)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
     if partition_by:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import SparkSession
 
 from telco_lake.plans import erasure
 from telco_lake.sinks.compaction import compact, partition_files
@@ -97,3 +98,47 @@ def test_only_partitions_with_too_many_files_are_rewritten(spark):
     for part in spark.table(name).where("day = 'd1'").randomSplit([1.0] * 4, seed=2):
         part.coalesce(1).write.insertInto(name)
     assert {r.day: r.files_after for r in compact(spark, name, "day", 3 * size).collect()}["d1"] == 2
+
+
+class Stopped(Exception):
+    """Stands for a run that ends between two steps."""
+
+
+@pytest.mark.parametrize("stop_at", range(5))
+def test_full_refresh_stopped_anywhere_leaves_old_or_new_rows(spark, monkeypatch, stop_at):
+    name = f"telco_test.refreshed_{stop_at}"
+    replace(spark.range(3), name)
+    plain, changes = SparkSession.sql, []
+
+    def sql(self, query, *args, **more):
+        if query.startswith(("ALTER", "DROP")):
+            if len(changes) == stop_at:
+                raise Stopped
+            changes.append(query)
+        return plain(self, query, *args, **more)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(SparkSession, "sql", sql)
+        if stop_at < 4:
+            with pytest.raises(Stopped):
+                replace(spark.range(10, 15), name)
+        else:
+            replace(spark.range(10, 15), name)
+    ids = [r.id for r in spark.table(name).orderBy("id").collect()]
+    assert ids == ([0, 1, 2] if stop_at < 2 else [10, 11, 12, 13, 14])
+    # What the stopped run left can be dropped without harm, and the next refresh works as usual.
+    for left in spark.catalog.listTables("telco_test"):
+        if left.name.startswith(f"refreshed_{stop_at}__staging"):
+            spark.sql(f"DROP TABLE telco_test.{left.name}")
+    spark.catalog.refreshTable(name)
+    assert spark.table(name).count() == len(ids)
+    replace(spark.table(name).where("id % 2 = 0"), name)
+    assert [r.id for r in spark.table(name).collect() if r.id % 2] == []
+
+
+def test_full_refresh_with_other_columns_or_partitions(spark):
+    name = "telco_test.reshaped"
+    for rows, parts in ((spark.range(3), None), (spark.range(4).selectExpr("id", "id % 2 AS day"), None),
+                        (spark.range(6).selectExpr("id", "id % 2 AS day"), ["day"]), (spark.range(5), None)):
+        replace(rows, name, parts)
+        assert (spark.table(name).columns, spark.table(name).count()) == (rows.columns, rows.count())
