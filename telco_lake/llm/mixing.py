@@ -2,9 +2,10 @@
 
 Each source gets a share of the mix by its weight, up to a limit of copies. Whole copies are taken
 first. The words still missing are fitted from the source's histogram of document lengths: every
-length gives its proportional number of documents, and a bounded knapsack over the documents left
-fills what rounding leaves open. Which documents of a length are taken is decided by a seeded hash,
-so a rerun takes the same ones and no document has to be looked at twice.
+length gives its proportional number of documents, rounded by a seeded draw, so that long and short
+documents are taken at the same rate. A bounded knapsack over the documents left fills the last few
+documents' worth of words exactly. Which documents of a length are taken is decided by a seeded
+hash, so a rerun takes the same ones and no document has to be looked at twice.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from telco_lake.session import cut_lineage
 WEIGHTS = (5, 2, 1)   # of the sources in order of their names, again and again
 MIX_SHARE = 1.5       # words in the mix for each word of the input
 MAX_COPIES = 2
-KNAPSACK_WORDS = 20_000  # budget left to the exact search; the rest is fitted greedily
+KNAPSACK_DOCUMENTS = 8  # of mean length: the part of the budget that is left to the exact search
 HASH_SLICES = 1024
 
 
@@ -52,26 +53,43 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                 ).alias("target"))
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def draw_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int,
+                 draws: np.random.Generator) -> np.ndarray:
+    """How many documents of each length make up about ``budget`` words, and never more.
+
+    From the longest to the shortest, each length gives the share that the words still wanted have
+    in the words still to come, so what rounding adds or leaves out is spread over all shorter ones.
+    """
+    taken = np.zeros_like(counts)
+    wanted, coming = budget, int((lengths * counts).sum())
+    rate = wanted / coming
+    for i in np.argsort(-lengths, kind="stable"):
+        length, count = int(lengths[i]), int(counts[i])
+        rate = wanted / coming if length else rate
+        some = min(count, int(count * rate + draws.random()))
+        taken[i] = min(some, wanted // length) if length else some
+        wanted -= int(taken[i]) * length
+        coming -= count * length
+    return taken
+
+
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 42) -> np.ndarray:
     """How many documents of each length add up to ``budget`` words, or just below it."""
     total = int((lengths * counts).sum())
     if total <= budget:
         return counts.copy()
-    taken = (counts * (budget / total)).astype(np.int64) if budget else np.zeros_like(counts)
+    draws = np.random.default_rng(seed)
+    spare = KNAPSACK_DOCUMENTS * total // int(counts.sum())
+    taken = draw_lengths(lengths, counts, max(0, budget - spare), draws)
     rest = budget - int((lengths * taken).sum())
-    for i in np.argsort(-lengths, kind="stable"):
-        if rest <= KNAPSACK_WORDS or not lengths[i]:
-            break
-        more = min(int(counts[i] - taken[i]), rest // int(lengths[i]))
-        taken[i] += more
-        rest -= more * int(lengths[i])
     # reachable sums as the bits of an integer; counts are split into powers of two
     steps, reach, full = [], 1, (1 << rest + 1) - 1
-    for i in np.argsort(lengths, kind="stable"):
+    for i in draws.permutation(len(lengths)):
         length, left, lot = int(lengths[i]), int(counts[i] - taken[i]), 1
-        if length > rest or reach >> rest & 1:
+        if reach >> rest & 1:
             break
-        while length and left and not reach >> rest & 1:
+        left = min(left, rest // length) if length else 0
+        while left and not reach >> rest & 1:
             lot = min(lot, left)
             steps.append((i, lot, reach))
             reach |= reach << lot * length & full
@@ -84,18 +102,19 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     return taken
 
 
-def _fit_source(histogram: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(histogram: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Whole copies and the number of documents with one more, for each length of one source."""
+    histogram = histogram.sort_values("size")  # so that reruns draw alike
     source_size, target = int(histogram["source_size"].iloc[0]), histogram["target"].iloc[0]
     copies = min(MAX_COPIES, int(target // source_size)) if source_size else 1
     budget = round(target) - copies * source_size if copies < MAX_COPIES else 0
-    extra = fit_budget(histogram["size"].to_numpy(), histogram["n"].to_numpy(), max(0, budget))
+    extra = fit_budget(histogram["size"].to_numpy(), histogram["n"].to_numpy(), max(0, budget), seed)
     return histogram[["source", "size", "n", "source_size", "target"]].assign(
         copies=copies, extra=extra)
 
 
 def choose(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS,
-           share: float = MIX_SHARE) -> DataFrame:
+           share: float = MIX_SHARE, seed: int = 42) -> DataFrame:
     """How often to take the documents of each source and size.
 
     ``sized`` holds source, size and ``pick``, a seeded hash. Returns source, size, source_size,
@@ -107,7 +126,7 @@ def choose(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     targets = source_targets(sizes, weights, share).withColumnRenamed("source", "s")
     fitted = cut_lineage(histogram.join(targets, F.col("source").eqNullSafe(F.col("s"))).select(
         "source", "size", "n", "source_size", "target").groupBy("source").applyInPandas(
-        _fit_source, "source string, size long, n long, source_size long, target double, "
+        lambda rows: _fit_source(rows, seed), "source string, size long, n long, source_size long, target double, "
                      "copies int, extra long"))
     # The pick of rank ``extra`` within each source and size: found by slices of the hash range,
     # so that only one slice of a common length is ever ranked.
@@ -151,7 +170,7 @@ def mix_plan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source
     """
     sized = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"),
                                     *_sized(docs, doc_id, text, source, seed)))
-    plan = choose(sized).select(F.col("source").alias("s"), F.col("size").alias("z"),
+    plan = choose(sized, seed=seed).select(F.col("source").alias("s"), F.col("size").alias("z"),
                                 "source_size", "target", "copies", "cut")
     return sized.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
                       ).select("doc_id", "size", "source_size", "target", _copies().alias("n_copies"))
@@ -161,7 +180,7 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   source: str = "source", seed: int = 42) -> DataFrame:
     """The mix itself, in the columns of ``docs``: a document taken twice has two rows."""
     sized = cut_lineage(docs.select(*_sized(docs, doc_id, text, source, seed)))
-    plan = choose(sized).select(F.col("source").alias("s"), F.col("size").alias("z"), "copies", "cut")
+    plan = choose(sized, seed=seed).select(F.col("source").alias("s"), F.col("size").alias("z"), "copies", "cut")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                        *_sized(docs, doc_id, text, source, seed))
     return rows.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
