@@ -27,7 +27,8 @@ SPLIT = regex.compile(SPLIT_PATTERN)
 KEPT_WORDS = 500_000      # words remembered by a task before it starts afresh
 BATCH_CHARS = 4_000_000   # text handled at once by a task (one document at least)
 ROWS_A_QUERY = 400_000    # bytes of pieces given to one recursive query
-LONG_PIECE = 64           # bytes from which all equal pairs of a piece merge in one round
+WINDOW = 60               # bytes of a long piece that are encoded at once
+OVERLAP = 24              # bytes that a window shares with the next one
 
 # One row for each token in play, with the token after it. A round contracts one pair a piece:
 # the left token's row goes and the right token's row takes over its place and the merged token.
@@ -51,8 +52,8 @@ WITH RECURSIVE state(piece, pos, stop, token, following, round) AS (
 SELECT piece, pos, token, round FROM state
 """
 
-# The same for long pieces, where one contraction a round would take too many rounds: every place
-# of the least rank merges at once. Of places that overlap ("aaa") every other one does, from the
+# The same for stretches longer than a window, where one contraction a round would take too many
+# rounds: every place of the least rank merges at once. Of places that overlap ("aaa") every other one does, from the
 # left.
 MERGE_EVERYWHERE_SQL = """
 WITH RECURSIVE state(piece, pos, token, round) AS (
@@ -120,6 +121,32 @@ def spans(sizes: list[int], most: int) -> Iterator[tuple[int, int]]:
             start, total = i + 1, 0
 
 
+def windows(length: int) -> list[tuple[int, int]]:
+    """Overlapping ranges of at most ``WINDOW`` bytes that cover a piece."""
+    starts = range(0, max(1, length - OVERLAP), WINDOW - OVERLAP)
+    return [(start, min(start + WINDOW, length)) for start in starts]
+
+
+def meeting(left: np.ndarray, right: np.ndarray) -> int | None:
+    """Where a token begins that two neighbouring windows have in common, given the places at
+    which the tokens of each begin or end."""
+    before = left[np.searchsorted(left, right[0]):].tolist()
+    after = right[:np.searchsorted(right, left[-1], side="right")].tolist()
+    shared = set(zip(before, before[1:])).intersection(zip(after, after[1:]))
+    return min(shared)[0] if shared else None
+
+
+def join_ranges(ranges: list[tuple[int, int]], meets: list[int | None]) -> list[tuple[int, int]]:
+    """The ranges, with neighbours that do not meet made one."""
+    joined = ranges[:1]
+    for found, (start, stop) in zip(meets, ranges[1:]):
+        if found is None:
+            joined[-1] = (joined[-1][0], stop)
+        else:
+            joined.append((start, stop))
+    return joined
+
+
 class PieceCodec:
     """Encodes and decodes texts with one in-memory database."""
 
@@ -128,7 +155,9 @@ class PieceCodec:
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         splits = [(ranks[t[:k]] << 32 | ranks[t[k:]], rank) for t, rank in ranks.items()
                   for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
-        self.db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "500MB"})
+        self.db = duckdb.connect(":memory:", config={
+            "threads": 1, "memory_limit": "500MB", "temp_directory": ""})  # nothing on local disks
+        self.widths = np.array([len(t) for t in tokens], np.int64)
         self._table("merges", pair=pa.array([p for p, _ in splits], pa.int64()),
                     merged=pa.array([r for _, r in splits], pa.int32()))
         self._table("vocabulary", token=pa.array(range(len(tokens)), pa.int32()),
@@ -154,16 +183,57 @@ class PieceCodec:
         for i, decoded in enumerate(found["decoded"].to_pylist()):
             yield flat[at[i]:at[i + 1]].tobytes(), decoded
 
+    def _merge_all(self, pieces: Iterable[bytes]) -> dict[bytes, tuple[bytes, bytes]]:
+        """Ids and decoded bytes of each different piece."""
+        done: dict[bytes, tuple[bytes, bytes]] = {}
+        different = list(dict.fromkeys(pieces))
+        for sql, some in ((MERGE_LEFTMOST_SQL, [p for p in different if len(p) <= WINDOW]),
+                          (MERGE_EVERYWHERE_SQL, [p for p in different if len(p) > WINDOW])):
+            for start, stop in spans([len(p) for p in some], ROWS_A_QUERY):
+                todo = some[start:stop]
+                done.update(zip(todo, self._merge(todo, sql)))
+        return done
+
+    def _encode_long(self, pieces: Iterable[bytes]) -> dict[bytes, tuple[bytes, bytes]]:
+        """Ids and decoded bytes of pieces of any length, from those of overlapping windows.
+
+        Merging never crosses a token boundary of the whole piece exactly if it crosses none within
+        any two neighbouring tokens. So where two windows share a token, the tokens of the one up to
+        there and those of the other from there on are the tokens of both together. Windows that
+        share none are joined and encoded anew.
+        """
+        open_ranges = {piece: windows(len(piece)) for piece in pieces}
+        merged: dict[bytes, tuple[bytes, bytes]] = {}
+        done: dict[bytes, tuple[bytes, bytes]] = {}
+        while open_ranges:
+            merged.update(self._merge_all(
+                text for piece, ranges in open_ranges.items() for start, stop in ranges
+                if (text := piece[start:stop]) not in merged))
+            for piece, ranges in list(open_ranges.items()):
+                parts = [merged[piece[start:stop]] for start, stop in ranges]
+                ids = [np.frombuffer(x, np.int32) for x, _ in parts]
+                edges = [start + np.concatenate([[0], np.cumsum(self.widths[i])])
+                         for (start, _), i in zip(ranges, ids)]
+                meets = [meeting(a, b) for a, b in zip(edges, edges[1:])]
+                if None in meets:
+                    open_ranges[piece] = join_ranges(ranges, meets)
+                    continue
+                del open_ranges[piece]
+                cuts = [0, *meets, len(piece)]
+                kept = [i[np.searchsorted(e, start):np.searchsorted(e, stop)]
+                        for i, e, start, stop in zip(ids, edges, cuts, cuts[1:])]
+                done[piece] = np.concatenate(kept).tobytes(), b"".join([
+                    text[start - at:stop - at] for (_, text), (at, _), start, stop
+                    in zip(parts, ranges, cuts, cuts[1:])])
+        return done
+
     def _encode(self, texts: Iterable[str]) -> dict[str, tuple[bytes, bytes]]:
         """Ids and decoded bytes of each text, from the pieces that it consists of."""
         split = {text: SPLIT.findall(text) for text in texts}
         raw = {p: p.encode() for pieces in split.values() for p in pieces}
-        done: dict[str, tuple[bytes, bytes]] = {}
-        for sql, some in ((MERGE_LEFTMOST_SQL, [p for p in raw if len(raw[p]) < LONG_PIECE]),
-                          (MERGE_EVERYWHERE_SQL, [p for p in raw if len(raw[p]) >= LONG_PIECE])):
-            for start, stop in spans([len(raw[p]) for p in some], ROWS_A_QUERY):
-                todo = some[start:stop]
-                done.update(zip(todo, self._merge([raw[p] for p in todo], sql)))
+        merged = self._merge_all([x for x in raw.values() if len(x) <= WINDOW])
+        merged.update(self._encode_long({x for x in raw.values() if len(x) > WINDOW}))
+        done = {p: merged[x] for p, x in raw.items()}
         return {key: done[ps[0]] if len(ps) == 1 else (
                     b"".join([done[p][0] for p in ps]), b"".join([done[p][1] for p in ps]))
                 for key, ps in split.items()}
