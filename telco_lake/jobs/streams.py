@@ -76,9 +76,9 @@ SELECT * EXCLUDE (rn) FROM (
 @utc_job
 def stream_usage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct usage rows from a stream, appended to a Parquet sink."""
-    sink = scratch_path(spark, "dedup-sink")
-    streams.run_dedup(_source(spark, data_dir), sink, scratch_path(spark, "dedup-checkpoint"))
-    return spark.read.parquet(sink).select(*USAGE_BRONZE_FIELDS)
+    sink, source = scratch_path(spark, "dedup-sink"), _source(spark, data_dir)
+    streams.run_dedup(source, sink, scratch_path(spark, "dedup-checkpoint"))
+    return spark.read.schema(source.schema).parquet(sink).select(*USAGE_BRONZE_FIELDS)
 
 
 STREAM_USAGE_DEDUP_SQL = "SELECT DISTINCT * FROM usage_records"

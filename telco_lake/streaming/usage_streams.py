@@ -35,13 +35,14 @@ SESSION_GAP_MINUTES = 30
 
 def usage_stream(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze usage rows from Parquet files arriving under ``path`` (or one file)."""
+    """Bronze usage rows from Parquet files arriving under ``path``, or of the table ``path`` names
+    if it ends in ``.parquet``: one file, or a folder of files."""
     reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet"):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).load(folder)
+        # Spark takes a single file as a stream only where a pattern names it.
+        return reader.load(f"{path[:-1]}[{path[-1]}]")
     return reader.load(path)
 
 

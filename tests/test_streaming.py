@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from telco_lake.functions.parsing import opening_time, to_long
+from telco_lake.jobs import streams as jobs
 from telco_lake.plans import models
 from telco_lake.plans import usage as usage_plans
 from telco_lake.plans.pipelines import read_fct_data
@@ -108,3 +109,16 @@ def test_dedup_stream_equals_distinct(spark, sf001):
     ckpt = tempfile.mkdtemp(prefix="ckpt-")
     usage = _run_in_rounds(spark, sf001, lambda s: streams.run_dedup(s, sink, ckpt))
     _same(spark.read.parquet(sink).select(*usage.columns), usage.distinct())
+
+
+def test_stream_reads_a_table_of_several_files(spark, sf001, tmp_path):
+    usage = spark.read.parquet(f"{sf001}/usage_records.parquet")
+    usage.repartition(3).write.parquet(str(tmp_path / "usage_records.parquet"))
+    _same(jobs.stream_usage_dedup(spark, str(tmp_path)), usage.distinct())
+
+
+def test_dedup_of_an_empty_table_is_empty(spark, sf001, tmp_path):
+    usage = spark.read.parquet(f"{sf001}/usage_records.parquet")
+    usage.limit(0).write.parquet(str(tmp_path / "usage_records.parquet"))
+    got = jobs.stream_usage_dedup(spark, str(tmp_path))
+    assert got.count() == 0 and got.columns == usage.columns
