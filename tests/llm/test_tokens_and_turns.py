@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from telco_lake.llm import conversation_repair, token_alignment, token_counts
+from telco_lake.llm import conversation_repair, token_alignment, token_counts, word_merges
 
 # Letters, signs and blanks that tokenizers treat in special ways.
 BITS = ["a", "B", "é", "é", "İ", "Σ", "ß", "́", "\xa0", "\x85", "\x1c", "\t", "\r\n", "  ", " ", "\n",
@@ -62,6 +62,19 @@ def test_whole_words_are_single_tokens():
     assert all(len(library.encode(w, add_special_tokens=False).ids) == 1 for w in whole)
 
 
+def test_runs_merged_together_keep_their_own_ids():
+    with open(folder("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    merger, library = word_merges.WordMerger(definition), Tokenizer.from_str(definition)
+    signs, rng = "aAbeinst'sSİıßÉ019.,;-<|>_", random.Random(6)
+    runs = ["".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(5000)]
+    runs = ["", *filter(word_merges.is_plain, [*runs, "it's", "a" * 5000])]
+    ids, stops = merger.merge_runs(runs)
+    got = [ids[a:b].tolist() for a, b in zip([0, *stops], stops)]
+    assert got == [library.encode(run, add_special_tokens=False).ids for run in runs]
+    assert not any(map(word_merges.is_plain, ["a b", "a\tb", "\x7f", "中", "<|endoftext|>"]))
+
+
 def spelled_groups(*sides):
     """Groups of two token sequences, each a list of (id, bytes): cut wherever both have spelled the same."""
     ends = [list(itertools.accumulate(len(x) for _, x in side)) for side in sides]
